@@ -151,3 +151,51 @@ def money(c):
 def money_sum(c):
     """Exact sum of amounts at four decimal places, returned as a double."""
     return F.sum(c.cast(MONEY_TYPE)).cast("double")
+
+
+def column_quantiles(
+    df: DataFrame, columns: list[str], probabilities, buffer_limit: int | None = None
+) -> dict[str, tuple[int, list]]:
+    """Exact quantiles of several columns with one shuffle of ``(column, value)`` pairs.
+
+    Returns ``{column: (n, [quantiles])}``.  A column whose distinct values
+    exceed ``buffer_limit`` falls back to the range-partitioned search.
+    """
+    probs = [float(p) for p in probabilities]
+    limit = DEFAULT_BUFFER_LIMIT if buffer_limit is None else buffer_limit
+    pairs = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
+                    for c in columns
+                ]
+            )
+        ).alias("p")
+    ).select("p.column", "p.v")
+    counts = checkpoint(
+        pairs.where(F.col("v").isNotNull() & ~F.isnan("v"))
+        .groupBy("column", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    # One row per column: bounded by the number of columns asked for.
+    sizes = {
+        r["column"]: (int(r["n"]), int(r["d"]))
+        for r in counts.groupBy("column")
+        .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"))
+        .collect()
+    }
+    out = {c: (0, [None] * len(probs)) for c in columns}
+    fast = [c for c, (_, d) in sizes.items() if d <= limit]
+    if fast:
+        for r in (
+            counts.where(F.col("column").isin(fast))
+            .groupBy("column")
+            .agg(F.percentile("v", probs, F.col("c")).alias("q"))
+            .collect()
+        ):
+            out[r["column"]] = (sizes[r["column"]][0], [float(x) for x in r["q"]])
+    for c, (n, d) in sizes.items():
+        if d > limit:
+            out[c] = (n, _ranged_quantiles(counts.where(F.col("column") == c).select("v", "c"), n, probs))
+    return out
