@@ -334,3 +334,20 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
         "Recency", "Frequency", "Monetary", "RFM_Score",
         rfm.spend_tier(F.col("Monetary")).alias("CustomerSegment"), "Segment",
     )
+
+
+EXPORT_SCHEMA = (
+    "CustomerID bigint, Recency bigint, Frequency bigint, Monetary double, Segment string, SegmentColor string"
+)
+
+
+def segment_export_csv(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the assigned customers as one CSV with a header; return the file read back."""
+    from tillroll.session import new_table_path
+    from tillroll.sources.csv_io import csv_scan, write_single_csv
+
+    _, assigned = assigned_customers(spark, source_dir)
+    rows = assigned.select("CustomerID", "Recency", "Frequency", "Monetary", "Segment", "SegmentColor")
+    target = (folder or new_table_path(spark, "segment_export")) + "/customer_segments.csv"
+    write_single_csv(rows, target)
+    return csv_scan(spark, target, EXPORT_SCHEMA)
