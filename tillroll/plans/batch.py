@@ -191,3 +191,109 @@ SELECT CustomerID, Recency, Frequency, Monetary, R, F, M,
        CAST(R AS VARCHAR) || CAST(F AS VARCHAR) || CAST(M AS VARCHAR) AS RFM_Score
 FROM tiles
 """
+
+
+# ---------------------------------------------------------------------------
+# Quarantine, snapshots and year-over-year scores.
+
+REJECT_REASONS = ("repeat", "incomplete", "unparseable_date", "not_a_sale")
+
+
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row the batch cleaning removes, with the first rule that removed it.
+
+    A row occurring ``c`` times gives ``c - 1`` rows with reason ``repeat``;
+    its remaining copy goes through the other rules in order.
+    """
+    from tillroll.functions.calendar import parse_invoice_date
+    from tillroll.operators.expand import expand_counts
+
+    counted = raw.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    repeats = expand_counts(
+        counted.select(*INVOICE_COLUMNS, (F.col("_copies") - 1).alias("_extra")), "_extra"
+    ).withColumn("reason", F.lit("repeat"))
+    incomplete = cleaning.incomplete_condition(raw)
+    parsed = parse_invoice_date(F.col("InvoiceDate"))
+    reason = (
+        F.when(incomplete, "incomplete")
+        .when(parsed.isNull(), "unparseable_date")
+        .when(~cleaning.sale_condition(), "not_a_sale")
+    )
+    ruled = counted.select(*INVOICE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return repeats.unionByName(ruled)
+
+
+def rejected_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The batch cleaning's quarantine, written as a table and read back."""
+    return write_table(rejected_rows(invoice_lines(spark, source_dir)), "rejected_lines", root)
+
+
+def month_end_snapshots(lines: DataFrame) -> DataFrame:
+    """Each customer's batch RFM as it stood at the end of every month.
+
+    Lines are reduced to one row per (customer, month) and per (customer,
+    invoice); each customer then gets one row per month from its first
+    purchase to the last month, and running windows over those rows (at most
+    the number of months in the span per customer) accumulate the metrics.
+    """
+    m = (F.year("InvoiceDate") * 12 + F.month("InvoiceDate") - 1).alias("_m")
+    keyed = lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "Total_Price", m)
+    per_month = keyed.groupBy("CustomerID", "_m").agg(
+        F.max("InvoiceDate").alias("_last"), F.sum(F.col("Total_Price").cast("decimal(18,4)")).alias("_money")
+    )
+    first_seen = keyed.groupBy("CustomerID", "InvoiceNo").agg(F.min("_m").alias("_m")).groupBy(
+        "CustomerID", "_m"
+    ).agg(F.count(F.lit(1)).alias("_new_invoices"))
+    months = keyed.groupBy("_m").agg(F.max("InvoiceDate").alias("_month_max"))
+    span = months.agg(F.min("_m"), F.max("_m")).first()
+    if span[0] is None:
+        return lines.sparkSession.createDataFrame(
+            [], "Year_Month string, CustomerID bigint, Recency bigint, Frequency bigint, Monetary double"
+        )
+    lo, hi = int(span[0]), int(span[1])
+    # One row per month of the span: a table bounded by the span.
+    calendar = lines.sparkSession.range(lo, hi + 1).select(F.col("id").alias("_m")).join(months, "_m", "left")
+    from pyspark.sql import Window
+
+    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    anchors = calendar.select("_m", F.max("_month_max").over(running).alias("_anchor"))
+    starts = per_month.groupBy("CustomerID").agg(F.min("_m").alias("_first"))
+    grid = starts.select("CustomerID", F.explode(F.sequence("_first", F.lit(hi).cast("bigint"))).alias("_m"))
+    joined = grid.join(per_month, ["CustomerID", "_m"], "left").join(first_seen, ["CustomerID", "_m"], "left")
+    w = Window.partitionBy("CustomerID").orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    acc = joined.select(
+        "CustomerID", "_m",
+        F.max("_last").over(w).alias("_last"),
+        F.sum(F.coalesce("_new_invoices", F.lit(0))).over(w).alias("Frequency"),
+        F.sum(F.coalesce("_money", F.lit(0).cast("decimal(18,4)"))).over(w).alias("_money"),
+    )
+    out = acc.join(F.broadcast(anchors), "_m")
+    return out.select(
+        F.format_string("%04d-%02d", F.call_function("div", F.col("_m"), F.lit(12)), F.col("_m") % 12 + 1).alias("Year_Month"),
+        "CustomerID",
+        F.datediff(F.to_date("_anchor"), F.to_date("_last")).cast("bigint").alias("Recency"),
+        F.col("Frequency").cast("bigint"),
+        F.col("_money").cast("double").alias("Monetary"),
+    )
+
+
+def rfm_month_end_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return month_end_snapshots(batch_lines(invoice_lines(spark, source_dir)))
+
+
+def score_migration(spark: SparkSession, source_dir: str, years=(2025, 2026)) -> DataFrame:
+    """Each customer's RFM score on one year's lines against the next year's."""
+    lines = batch_lines(invoice_lines(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    first, second = years
+    a = score_customers(lines.where(F.col("Year") == first)).select(
+        "CustomerID", F.col("RFM_Score").alias(f"score_{first}")
+    )
+    b = score_customers(lines.where(F.col("Year") == second)).select(
+        "CustomerID", F.col("RFM_Score").alias(f"score_{second}")
+    )
+    j = a.join(b, "CustomerID", "full_outer")
+    sa, sb = F.col(f"score_{first}"), F.col(f"score_{second}")
+    return j.select(
+        "CustomerID", sa, sb, F.when(sa.isNotNull() & sb.isNotNull(), sa != sb).alias("moved")
+    )
