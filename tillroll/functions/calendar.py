@@ -29,34 +29,43 @@ SEASONS = {
 }
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_invoice_date(text: Column) -> Column:
-    """``timestamp_ntz`` for text in either form, null otherwise."""
+    """``timestamp_ntz`` for text in either form, null otherwise.
+
+    One anchored pattern checks the shape; the fields are then cut out with
+    ``substring_index`` and ``substring``, which cost far less than a regex
+    group per field.
+    """
+    # M/d/yyyy H:mm
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
     us = F.try_make_timestamp_ntz(
-        _part(text, US_FORM, 3),
-        _part(text, US_FORM, 1),
-        _part(text, US_FORM, 2),
-        _part(text, US_FORM, 4),
-        _part(text, US_FORM, 5),
+        _int(F.substring_index(date_part, "/", -1)),
+        _int(F.substring_index(date_part, "/", 1)),
+        _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)),
+        _int(F.substring_index(time_part, ":", 1)),
+        _int(F.substring_index(time_part, ":", -1)),
         F.lit(0),
     )
+    us_minute = _int(F.substring_index(time_part, ":", -1))
+    # yyyy-MM-dd HH:mm:ss
     iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_FORM, 1),
-        _part(text, ISO_FORM, 2),
-        _part(text, ISO_FORM, 3),
-        _part(text, ISO_FORM, 4),
-        _part(text, ISO_FORM, 5),
-        _part(text, ISO_FORM, 6),
+        _int(F.substring(text, 1, 4)),
+        _int(F.substring(text, 6, 2)),
+        _int(F.substring(text, 9, 2)),
+        _int(F.substring(text, 12, 2)),
+        _int(F.substring(text, 15, 2)),
+        _int(F.substring(text, 18, 2)),
     )
+    iso_ok = (_int(F.substring(text, 15, 2)) < 60) & (_int(F.substring(text, 18, 2)) < 60)
     # A minute or second of 60 would roll over instead of failing.
-    us_ok = text.rlike(US_FORM) & (_part(text, US_FORM, 5) < 60)
-    iso_ok = (
-        text.rlike(ISO_FORM) & (_part(text, ISO_FORM, 5) < 60) & (_part(text, ISO_FORM, 6) < 60)
+    return F.when(text.rlike(US_FORM), F.when(us_minute < 60, us)).when(
+        text.rlike(ISO_FORM), F.when(iso_ok, iso)
     )
-    return F.coalesce(F.when(us_ok, us), F.when(iso_ok, iso))
 
 
 def day_of_week(ts: Column, profile: str) -> Column:

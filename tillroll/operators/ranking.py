@@ -12,7 +12,7 @@ position is offset plus local position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint
@@ -37,16 +37,19 @@ def global_positions(
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     part = F.shiftright("_rid", _PART_SHIFT)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: a table bounded by the partition count.
-    offsets = checkpoint(
-        sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    sizes = sorted(
+        (r["_part"], r["_size"])
+        for r in numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size")).collect()
     )
-    n = offsets.agg(F.sum("_size")).first()[0] or 0
+    rows, n = [], 0
+    for p, size in sizes:
+        rows.append((p, n))
+        n += size
+    offsets = spark.createDataFrame(rows or [(0, 0)], "_part bigint, _offset bigint")
     ranked = (
         numbered.withColumn("_part", part)
-        .join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+        .join(F.broadcast(offsets), "_part")
         .withColumn(pos_col, F.col("_offset") + F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
         .drop("_part", "_offset", "_rid")
     )

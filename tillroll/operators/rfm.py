@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import ranking
 from tillroll.operators.joins import attach_scalars
 from tillroll.operators.stats import money_sum
+from tillroll.session import checkpoint
 
 SPEND_CUTS = (100.0, 1000.0)
 SPEND_TIERS = ("Low", "Medium", "High")
@@ -75,7 +76,9 @@ def score_quartiles(rfm: DataFrame, key: str = "CustomerID", tiles: int = 4) ->
     R = 1 is the most recent customer; F = 4 and M = 4 are the highest.  Each
     tile is computed by a distributed global ranking, never in one task.
     """
-    scored = rfm
+    # Fixed once, so the range sampling and the numbering read stored rows
+    # instead of recomputing the customer aggregate.
+    scored = checkpoint(rfm)
     for metric, tile in (("Recency", "R"), ("Frequency", "F"), ("Monetary", "M")):
         scored, _ = ranking.add_ntile(scored, [metric, key], tile, tiles)
     return scored.withColumn("RFM_Score", rfm_score(scored))
