@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import calendar, text
 from tillroll.operators import cleaning, rfm
 from tillroll.plans.batch import write_table
+from tillroll.plans.sql_fragments import COMPLETE_SQL, PARSE_DATE_SQL, clean_sql, money_sum_sql
 from tillroll.sources.tables import invoice_lines
 
 TEXT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Country"]
@@ -115,3 +116,79 @@ def customer_spend_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_invoice_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = cleaning.cast_customer_id(complete_sales(invoice_lines(spark, source_dir)))
     return rfm.customer_invoice_counts(sales)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the steps above.
+
+INVOICE_SELECT = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+COMPLETE_LINES_SQL = f"SELECT * FROM invoice_lines WHERE {COMPLETE_SQL}"
+
+WHOLE_CUSTOMER_IDS_SQL = f"""
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+       CASE WHEN CAST(CustomerID AS VARCHAR) IN ('nan', '-nan') THEN NULL
+            ELSE CAST(trunc(CustomerID) AS BIGINT) END AS CustomerID, Country
+FROM invoice_lines
+"""
+
+PARSED_DATES_SQL = f"""
+SELECT * FROM (
+  SELECT InvoiceNo, StockCode, Description, Quantity, {PARSE_DATE_SQL} AS InvoiceDate,
+         UnitPrice, CustomerID, Country
+  FROM invoice_lines
+) p WHERE InvoiceDate IS NOT NULL
+"""
+
+LINE_TOTALS_SQL = f"SELECT {INVOICE_SELECT}, CAST(Quantity AS DOUBLE) * UnitPrice AS Total_Price FROM invoice_lines"
+
+SALES_LINES_SQL = f"SELECT * FROM invoice_lines WHERE {COMPLETE_SQL} AND Quantity > 0 AND UnitPrice > 0"
+
+NON_PRODUCT_FREE_SQL = (
+    "SELECT * FROM invoice_lines WHERE Description IS NULL OR NOT ("
+    + " OR ".join(f"contains(lower(Description), '{w}')" for w in ("damaged", "sample", "postage", "lost", "found", "check", "adjustment"))
+    + ")"
+)
+
+DASHBOARD_TEXT_CLEANING_SQL = f"""
+SELECT {clean_sql('InvoiceNo', 'dashboard')} AS InvoiceNo, {clean_sql('StockCode', 'dashboard')} AS StockCode,
+       {clean_sql('Description', 'dashboard')} AS Description, Quantity, InvoiceDate, UnitPrice, CustomerID,
+       {clean_sql('Country', 'dashboard')} AS Country
+FROM invoice_lines
+"""
+
+PRODUCT_CATEGORIES_SQL = """
+SELECT InvoiceNo, StockCode, Description,
+       CASE WHEN Description IS NULL THEN NULL
+            WHEN contains(upper(Description), 'GIFT') THEN 'Gift'
+            WHEN contains(upper(Description), 'SET') THEN 'Set'
+            ELSE 'Regular' END AS ProductCategory
+FROM invoice_lines
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT InvoiceNo, StockCode, InvoiceDate,
+       CAST(year(InvoiceDate) AS INTEGER) AS Year, CAST(month(InvoiceDate) AS INTEGER) AS Month,
+       CAST(isodow(InvoiceDate) - 1 AS INTEGER) AS DayOfWeek_dashboard,
+       CAST(dayofweek(InvoiceDate) + 1 AS INTEGER) AS DayOfWeek_batch,
+       CASE WHEN month(InvoiceDate) IN (12, 1, 2) THEN 'Winter'
+            WHEN month(InvoiceDate) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(InvoiceDate) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS Season,
+       strftime(InvoiceDate, '%Y-%m') AS Year_Month
+FROM ({PARSED_DATES_SQL}) d
+"""
+
+CUSTOMER_SPEND_TIERS_SQL = f"""
+SELECT CAST(trunc(CustomerID) AS BIGINT) AS CustomerID, {money_sum_sql('CAST(Quantity AS DOUBLE) * UnitPrice')} AS spend,
+       CASE WHEN {money_sum_sql('CAST(Quantity AS DOUBLE) * UnitPrice')} < 100 THEN 'Low'
+            WHEN {money_sum_sql('CAST(Quantity AS DOUBLE) * UnitPrice')} < 1000 THEN 'Medium' ELSE 'High' END AS CustomerSegment
+FROM ({SALES_LINES_SQL}) s GROUP BY 1
+"""
+
+CUSTOMER_INVOICE_COUNTS_SQL = f"""
+SELECT CAST(trunc(CustomerID) AS BIGINT) AS CustomerID,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS PurchaseFrequency, CAST(count(*) AS BIGINT) AS lines
+FROM ({SALES_LINES_SQL}) s GROUP BY 1
+"""

@@ -16,6 +16,7 @@ from tillroll.functions.calendar import year_month
 from tillroll.operators import stats
 from tillroll.operators.joins import attach_scalars
 from tillroll.plans import batch, dashboard
+from tillroll.plans.sql_fragments import money_sum_sql
 from tillroll.session import checkpoint
 from tillroll.sources.tables import invoice_lines
 
@@ -167,7 +168,7 @@ def spend_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     per_customer = dashboard_lines(spark, source_dir).groupBy("CustomerSegment", "CustomerID").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(stats.money(F.col("Total_Price"))).alias("_revenue"),
-        F.first("PurchaseFrequency").alias("_pf"),
+        F.max("PurchaseFrequency").alias("_pf"),
     )
     return per_customer.groupBy("CustomerSegment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
@@ -220,3 +221,63 @@ def profile_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         "CustomerID", "Recency_dashboard", "Recency_batch", "Frequency_dashboard", "Frequency_batch",
         "Monetary_dashboard", "Monetary_batch", F.coalesce(differs, F.lit(True)).alias("differs"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above, over the dashboard-cleaned lines.
+
+def _over_clean_lines(body: str) -> str:
+    return f"WITH l AS ({dashboard.DASHBOARD_CLEAN_LINES_SQL})\n{body}"
+
+
+KEY_METRICS_SQL = _over_clean_lines(f"""
+SELECT CAST(count(DISTINCT CustomerID) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS transactions,
+       {money_sum_sql('Total_Price')} AS revenue
+FROM l
+""")
+
+MONTHLY_SALES_SQL = _over_clean_lines(f"""
+SELECT strftime(InvoiceDate, '%Y-%m') AS Year_Month, {money_sum_sql('Total_Price')} AS Total_Price
+FROM l GROUP BY 1
+""")
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS ({MONTHLY_SALES_SQL})
+SELECT Year_Month, Total_Price,
+       coalesce((Total_Price / lag(Total_Price) OVER (ORDER BY Year_Month) - 1) * 100, 0.0) AS Growth
+FROM m
+"""
+
+TOP_PRODUCTS_SQL = _over_clean_lines(f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY Total_Price DESC, Description) AS INTEGER) AS rank, Description, Total_Price
+  FROM (SELECT Description, {money_sum_sql('Total_Price')} AS Total_Price FROM l GROUP BY 1) g
+) r WHERE rank <= 10
+""")
+
+WEEKDAY_REVENUE_SQL = _over_clean_lines(f"""
+SELECT DayOfWeek, {money_sum_sql('Total_Price')} AS revenue, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS invoices
+FROM l GROUP BY 1
+""")
+
+SEASON_CATEGORY_REVENUE_SQL = _over_clean_lines("""
+SELECT Season, ProductCategory, CAST(revenue AS DOUBLE) AS revenue, lines,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS share
+FROM (SELECT Season, ProductCategory, sum(CAST(Total_Price AS DECIMAL(18,4))) AS revenue,
+             CAST(count(*) AS BIGINT) AS lines FROM l GROUP BY 1, 2) g
+""")
+
+TIER_MONTHLY_SALES_SQL = _over_clean_lines(f"""
+SELECT CustomerSegment, strftime(InvoiceDate, '%Y-%m') AS Year_Month, {money_sum_sql('Total_Price')} AS revenue,
+       CAST(count(*) AS BIGINT) AS lines
+FROM l GROUP BY 1, 2
+""")
+
+SPEND_TIER_SUMMARY_SQL = _over_clean_lines("""
+SELECT CustomerSegment, CAST(count(*) AS BIGINT) AS customers, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(rev) AS DOUBLE) AS revenue, avg(pf) AS mean_purchase_frequency
+FROM (SELECT CustomerSegment, CustomerID, count(*) AS n, sum(CAST(Total_Price AS DECIMAL(18,4))) AS rev,
+             max(PurchaseFrequency) AS pf FROM l GROUP BY 1, 2) c
+GROUP BY 1
+""")

@@ -351,3 +351,38 @@ def segment_export_csv(spark: SparkSession, source_dir: str, folder: str | None
     target = (folder or new_table_path(spark, "segment_export")) + "/customer_segments.csv"
     write_single_csv(rows, target)
     return csv_scan(spark, target, EXPORT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): customers assigned to the stored centres.
+
+ASSIGN_SEGMENTS_SQL = f"""
+WITH r AS ({dashboard.DASHBOARD_CUSTOMER_RFM_SQL}),
+s AS (
+  SELECT avg(Recency) AS mr, coalesce(nullif(stddev_pop(Recency), 0), 1) AS sr,
+         avg(Frequency) AS mf, coalesce(nullif(stddev_pop(Frequency), 0), 1) AS sf,
+         avg(Monetary) AS mm, coalesce(nullif(stddev_pop(Monetary), 0), 1) AS sm
+  FROM r
+),
+d AS (
+  SELECT r.*, c.segment_id,
+         ((r.Recency - s.mr) / s.sr - c.Recency) ** 2 + ((r.Frequency - s.mf) / s.sf - c.Frequency) ** 2
+           + ((r.Monetary - s.mm) / s.sm - c.Monetary) ** 2 AS dist
+  FROM r, s, segment_centres c
+),
+best AS (
+  SELECT CustomerID, Recency, Frequency, Monetary, CAST(arg_min(segment_id, [dist, segment_id]) AS BIGINT) AS segment_id
+  FROM d GROUP BY 1, 2, 3, 4
+)
+SELECT CustomerID, Recency, Frequency, Monetary, segment_id,
+       CASE segment_id WHEN 0 THEN 'High Value' WHEN 1 THEN 'Loyal Customers'
+                       WHEN 2 THEN 'Potential Loyalists' WHEN 3 THEN 'At Risk' END AS Segment,
+       CASE segment_id WHEN 0 THEN 'red' WHEN 1 THEN 'blue' WHEN 2 THEN 'green' WHEN 3 THEN 'orange' END AS SegmentColor
+FROM best
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+SELECT Segment, CAST(count(*) AS BIGINT) AS customers, count(*) / sum(count(*)) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, Segment) AS INTEGER) AS rank
+FROM ({ASSIGN_SEGMENTS_SQL}) a GROUP BY Segment
+"""
