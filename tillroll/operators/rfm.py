@@ -42,8 +42,14 @@ def customer_aggregate(lines: DataFrame, key: str = "CustomerID") -> DataFrame:
 
 
 def with_anchor(customers: DataFrame) -> DataFrame:
-    anchor = customers.agg(F.max("last_purchase").alias("_anchor"))
-    return attach_scalars(customers, anchor)
+    """Customers with the anchor time as a column.
+
+    The customer table is stored first: the anchor is read from it, so the
+    lines behind it are cleaned and aggregated once, not once per branch.
+    """
+    stored = checkpoint(customers)
+    anchor = stored.agg(F.max("last_purchase").alias("_anchor"))
+    return attach_scalars(stored, anchor)
 
 
 def rfm_batch(lines: DataFrame, key: str = "CustomerID", keep_history: bool = False) -> DataFrame:
@@ -77,7 +83,7 @@ def score_quartiles(rfm: DataFrame, key: str = "CustomerID", tiles: int = 4) ->
     tile is computed by a distributed global ranking, never in one task.
     """
     # Fixed once, so the range sampling and the numbering read stored rows
-    # instead of recomputing the customer aggregate.
+    # instead of recomputing the customer table.
     scored = checkpoint(rfm)
     for metric, tile in (("Recency", "R"), ("Frequency", "F"), ("Monetary", "M")):
         scored, _ = ranking.add_ntile(scored, [metric, key], tile, tiles)
