@@ -51,7 +51,9 @@ def tile_cuts(customers: DataFrame, metric: str, key: str, n: int, tiles: int =
     for t in range(tiles - 1):
         pos += b + (1 if t < m else 0)
         starts.append(pos)
-    fracs = [min(1.0, max(0.0, s / max(n, 1))) for s in starts]
+    # percentile_approx(p) is the smallest value with at least p*n values at
+    # or below it; (s + 1) / n aims at the first customer of the next tile.
+    fracs = [min(1.0, max(0.0, (s + 1) / max(n, 1))) for s in starts]
     values = customers.agg(F.percentile_approx(F.col(metric), fracs, accuracy).alias("v")).first()["v"]
     counts = customers.agg(
         *[F.sum(F.when(F.col(metric) < v, 1).otherwise(0)).alias(f"b{i}") for i, v in enumerate(values)],
@@ -61,7 +63,7 @@ def tile_cuts(customers: DataFrame, metric: str, key: str, n: int, tiles: int =
     for i, (v, s) in enumerate(zip(values, starts)):
         below, equal = counts[f"b{i}"] or 0, counts[f"e{i}"] or 0
         if equal and below <= s < below + equal:
-            frac = (s - below) / equal
+            frac = min(1.0, (s - below + 1) / equal)
             key_aggs.append(F.percentile_approx(F.when(F.col(metric) == v, F.col(key)), frac, accuracy).alias(f"k{i}"))
             plan.append((v, f"k{i}"))
         else:
