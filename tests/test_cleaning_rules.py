@@ -11,6 +11,7 @@ from tillroll.operators import cleaning, stats
 
 
 def line(no="1", code="A", desc="MUG", qty=1, date="1/2/2026 10:00", price=1.0, cust=1.0, country="UK"):
+    """One invoice line; the values are made up for the test."""
     return (no, code, desc, qty, date, price, cust, country)
 
 

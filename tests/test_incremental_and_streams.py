@@ -10,6 +10,8 @@ from tillroll.streaming import jobs
 
 
 def lines(spark):
+    # Invoice lines made up for the test: repeats, a cleaned-text twin, a
+    # late line, a return and an incomplete row.
     rows = [
         ("1", "A", "MUG", 2, "1/2/2026 10:00", 1.5, 10.0, "UK"),
         ("1", "A", "MUG", 2, "1/2/2026 10:00", 1.5, 10.0, "UK"),

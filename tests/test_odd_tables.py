@@ -51,7 +51,7 @@ def same_rows(got, ref):
         (reports.top_products, reports.TOP_PRODUCTS_SQL),
     ],
 )
-def test_odd_tables_match_reference_sql(spark, odd_dir, odd_duck, query, sql):
+def test_odd_tables_match_duckdb_statements(spark, odd_dir, odd_duck, query, sql):
     same_rows(query(spark, odd_dir).toPandas(), odd_duck.execute(sql).df())
 
 

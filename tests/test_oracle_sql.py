@@ -1,4 +1,4 @@
-"""Queries that have reference SQL, compared with DuckDB on the sample tables."""
+"""Queries that have a DuckDB statement of their result, compared on the sample tables."""
 
 import math
 
@@ -28,5 +28,5 @@ def compare(spark_df, duck_df, keys):
          ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID"]),
     ],
 )
-def test_query_matches_reference_sql(spark, duck, small_dir, query, sql, keys):
+def test_query_matches_duckdb_statement(spark, duck, small_dir, query, sql, keys):
     compare(query(spark, small_dir), duck.execute(sql).df(), keys)

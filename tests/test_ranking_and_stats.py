@@ -38,7 +38,7 @@ def test_six_equal_customers_split_by_id(spark):
     assert got[0].RFM_Score == "111"
 
 
-def reference_quantile(values, q):
+def brute_quantile(values, q):
     xs = sorted(values)
     p = (len(xs) - 1) * q
     lo, hi = math.floor(p), math.ceil(p)
@@ -54,7 +54,7 @@ def test_exact_quantiles_both_paths(spark, limit):
     n, got = stats.exact_quantiles(df, "x", probs, buffer_limit=limit)
     clean = [v for v in values if not math.isnan(v)]
     assert n == len(clean)
-    assert got == [reference_quantile(clean, q) for q in probs]
+    assert got == [brute_quantile(clean, q) for q in probs]
 
 
 def test_column_quantiles_match_single_column(spark):

@@ -163,7 +163,7 @@ def lines_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the queries above.
+# DuckDB statements of what the queries above return, used by the tests.
 
 BATCH_CLEAN_LINES_SQL = cleaned_lines_sql("batch")
 

@@ -119,7 +119,7 @@ def customer_invoice_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the steps above.
+# DuckDB statements of what the steps above return, used by the tests.
 
 INVOICE_SELECT = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
 

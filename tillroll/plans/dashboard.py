@@ -194,7 +194,7 @@ def price_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the queries above.
+# DuckDB statements of what the queries above return, used by the tests.
 
 NON_PRODUCT_SQL = " OR ".join(
     f"contains(lower(Description), '{w}')" for w in product_rules.NON_PRODUCT_WORDS

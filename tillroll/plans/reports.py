@@ -224,7 +224,7 @@ def profile_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports above, over the dashboard-cleaned lines.
+# DuckDB statements of what the reports above return, over the dashboard-cleaned lines.
 
 def _over_clean_lines(body: str) -> str:
     return f"WITH l AS ({dashboard.DASHBOARD_CLEAN_LINES_SQL})\n{body}"

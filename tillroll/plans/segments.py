@@ -354,7 +354,7 @@ def segment_export_csv(spark: SparkSession, source_dir: str, folder: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): customers assigned to the stored centres.
+# DuckDB statements: customers assigned to the stored centres, and their distribution.
 
 ASSIGN_SEGMENTS_SQL = f"""
 WITH r AS ({dashboard.DASHBOARD_CUSTOMER_RFM_SQL}),

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the tests run beside the jobs.
+"""Shared pieces of the DuckDB statements that the tests run beside the jobs.
 
-Each job module builds its reference statements from these, so the cleaning
+Each job module builds its checking statements from these, so the cleaning
 rules are written once per engine.  The regex class is the same one the Spark
 side uses (RE2 and Java both accept ``\\x{...}``).
 """
