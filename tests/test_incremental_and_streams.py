@@ -68,11 +68,14 @@ def test_streams_equal_batch(spark, tmp_path):
     raw = lines(spark)
     folder = jobs.stage_arrivals(raw, str(tmp_path / "arrivals"), 3)
     stream = jobs.line_stream(spark, folder, raw.schema)
-    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    jobs.dedup_stream(spark, stream, sink, ck)
-    jobs.dedup_stream(spark, jobs.line_stream(spark, folder, raw.schema), sink, ck)  # restart: nothing new
-    out = spark.read.parquet(sink)
+    root, ck = str(tmp_path / "dedup"), str(tmp_path / "ck")
+    jobs.dedup_stream(spark, stream, root, ck)
+    store = jobs.dedup_stream(spark, jobs.line_stream(spark, folder, raw.schema), root, ck)  # restart: nothing new
+    out = store.read("rows").drop("_key")
     assert out.count() == raw.distinct().count()
+    assert out.exceptAll(raw.distinct()).count() == 0
+    months = jobs.monthly_stream(spark, jobs.line_stream(spark, folder, raw.schema), str(tmp_path / "m"), str(tmp_path / "ck3"))
+    assert months.read("months").agg(F.sum("lines")).first()[0] == batch.batch_lines(raw).count()
     store = jobs.customer_state_stream(spark, jobs.line_stream(spark, folder, raw.schema), str(tmp_path / "st"), str(tmp_path / "ck2"))
     got = jobs.rfm_from_state(incremental.customer_state(store))
     ref = batch.score_customers(batch.batch_lines(raw)).select("CustomerID", "Recency", "Frequency", "Monetary")

@@ -9,17 +9,13 @@ kept for every key.
 
 Exactly-once:
 
-* ``line_dedup_stream`` uses Spark's streaming ``dropDuplicates`` and the file
-  sink, whose commit log makes each epoch's output appear once;
-* the customer-state streams apply each micro-batch with ``foreachBatch`` to
-  versioned tables whose commit record names the epoch, so an epoch replayed
-  after a restart is skipped;
-* ``monthly_sales_stream`` keeps the month totals in Spark's state store
-  (update mode) and writes each epoch's changed months into a versioned
-  month table.
-
-State stores use RocksDB, so state larger than memory spills to local disk
-and is checkpointed with the query.
+every stream applies each micro-batch with ``foreachBatch`` to versioned
+tables whose commit record names the epoch, so an epoch replayed after a
+restart is skipped and a half-written one is ignored.  Repeats are removed
+across the whole stream by a map-side-combined ``distinct`` per batch and an
+anti-join against the stored keys of the rows already applied (probed with
+the broadcast batch keys when the batch is small enough), so one row
+repeated across a large share of the stream never loads a single task.
 """
 
 from __future__ import annotations
@@ -31,15 +27,9 @@ from tillroll.functions.calendar import year_month
 from tillroll.operators import segments
 from tillroll.operators.stats import MONEY_TYPE
 from tillroll.plans import incremental
-from tillroll.session import new_table_path
+from tillroll.session import checkpoint, new_table_path
 from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, read_table
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
 
 def stage_arrivals(lines: DataFrame, folder: str, batches: int = 4) -> str:
     """Write ``lines`` as ``batches`` successive file sets in stored row order."""
@@ -73,11 +63,27 @@ def run_available(query_builder, checkpoint_location: str) -> None:
         raise q.exception()
 
 
-def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint_location: str) -> None:
-    """Emit each distinct row the first time it is seen; state keeps every row seen."""
-    use_rocksdb_state(spark)
-    distinct = stream.dropDuplicates(INVOICE_COLUMNS)
-    run_available(distinct.writeStream.format("parquet").option("path", sink), checkpoint_location)
+def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint_location: str):
+    """Emit each distinct row the first time it is seen, once.
+
+    Each micro-batch is made distinct with a map-side-combined aggregate (a
+    row repeated a million times in a batch costs one record per task), then
+    anti-joined against the stored keys of every row already emitted; the new
+    rows and their keys are committed together under the epoch id.
+    """
+    store = incremental.VersionedTables(spark, root)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        if f"epoch-{epoch_id}" in store.applied():
+            return
+        fresh = checkpoint(incremental.new_rows(batch, store.read("seen_rows")))
+        store.commit(
+            f"epoch-{epoch_id}",
+            append={"seen_rows": fresh.select("_key"), "rows": fresh.drop("_key")},
+        )
+
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint_location)
+    return store
 
 
 def customer_state_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint_location: str):
@@ -102,24 +108,32 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
 
 
 def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint_location: str):
-    """Running month totals of batch-cleaned lines, repeats removed across the stream."""
-    use_rocksdb_state(spark)
-    distinct = stream.dropDuplicates(INVOICE_COLUMNS)
-    cleaned = incremental.clean_distinct_rows(distinct)
-    months = cleaned.groupBy(year_month(F.col("InvoiceDate")).alias("Year_Month")).agg(
-        F.sum(F.col("Total_Price").cast(MONEY_TYPE)).alias("Total_Price"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-    )
+    """Running month totals of batch-cleaned lines, repeats removed across the stream.
+
+    Each micro-batch's new distinct rows are cleaned and summed per month;
+    the sums are added to the stored month table, so a late line updates the
+    month it was invoiced in.  The month table has one row per month.
+    """
     store = incremental.VersionedTables(spark, root)
 
-    def apply(changed: DataFrame, epoch_id: int) -> None:
+    def apply(batch: DataFrame, epoch_id: int) -> None:
         if f"epoch-{epoch_id}" in store.applied():
             return
+        fresh = checkpoint(incremental.new_rows(batch, store.read("seen_rows")))
+        cleaned = incremental.clean_distinct_rows(fresh.drop("_key"))
+        delta = cleaned.groupBy(year_month(F.col("InvoiceDate")).alias("Year_Month")).agg(
+            F.sum(F.col("Total_Price").cast(MONEY_TYPE)).alias("Total_Price"),
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+        )
         current = store.read("months")
-        merged = changed if current is None else current.join(changed, "Year_Month", "left_anti").unionByName(changed)
-        store.commit(f"epoch-{epoch_id}", replace={"months": merged})
+        if current is not None:
+            delta = current.unionByName(delta).groupBy("Year_Month").agg(
+                F.sum("Total_Price").cast(MONEY_TYPE).alias("Total_Price"),
+                F.sum("lines").cast("bigint").alias("lines"),
+            )
+        store.commit(f"epoch-{epoch_id}", replace={"months": delta}, append={"seen_rows": fresh.select("_key")})
 
-    run_available(months.writeStream.outputMode("update").foreachBatch(apply), checkpoint_location)
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint_location)
     return store
 
 
@@ -128,9 +142,11 @@ def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint
 
 def line_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     stream, _ = staged_stream(spark, source_dir)
-    sink = new_table_path(spark, "dedup_sink")
-    dedup_stream(spark, stream, sink, new_table_path(spark, "dedup_checkpoint"))
-    return spark.read.parquet(sink).select(*INVOICE_COLUMNS)
+    store = dedup_stream(spark, stream, new_table_path(spark, "dedup_state"), new_table_path(spark, "dedup_checkpoint"))
+    rows = store.read("rows")
+    if rows is None:
+        return invoice_lines(spark, source_dir).limit(0)
+    return rows.select(*INVOICE_COLUMNS)
 
 
 def rfm_stream(spark: SparkSession, source_dir: str) -> DataFrame:
