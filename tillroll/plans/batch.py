@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import text
 from tillroll.operators import cleaning, joins, rfm
-from tillroll.plans.sql_fragments import cleaned_lines_sql, money_sum_sql
+from tillroll.plans.sql_fragments import (
+    COMPLETE_SQL,
+    PARSE_DATE_SQL,
+    cleaned_lines_sql,
+    money_sum_sql,
+    not_nan_sql,
+)
 from tillroll.session import new_table_path
 from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, require_columns
 
@@ -167,8 +173,10 @@ def lines_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame
 
 BATCH_CLEAN_LINES_SQL = cleaned_lines_sql("batch")
 
-BATCH_CUSTOMER_SCORES_SQL = f"""
-WITH lines AS ({BATCH_CLEAN_LINES_SQL}),
+def scores_sql(lines_sql: str) -> str:
+    """DuckDB statement of the batch customer table over the lines of ``lines_sql``."""
+    return f"""
+WITH lines AS ({lines_sql}),
 agg AS (
   SELECT CustomerID, max(InvoiceDate) AS last_purchase, count(DISTINCT InvoiceNo) AS Frequency,
          {money_sum_sql("Total_Price")} AS Monetary
@@ -193,6 +201,80 @@ FROM tiles
 """
 
 
+BATCH_CUSTOMER_SCORES_SQL = scores_sql(BATCH_CLEAN_LINES_SQL)
+
+BATCH_ENRICHED_LINES_SQL = f"""
+SELECT l.InvoiceNo, l.StockCode, l.Description, l.Quantity, l.InvoiceDate, l.UnitPrice, l.CustomerID, l.Country,
+       l.Total_Price, l.Year, l.Month, l.DayOfWeek, l.Season, s.Recency, s.Frequency, s.Monetary, s.R, s.F, s.M, s.RFM_Score
+FROM ({BATCH_CLEAN_LINES_SQL}) l JOIN ({BATCH_CUSTOMER_SCORES_SQL}) s USING (CustomerID)
+"""
+
+ENRICH_LINES_WITH_RFM_SQL = f"""
+SELECT i.*, s.Recency, s.Frequency, s.Monetary, s.RFM_Score
+FROM invoice_lines i
+LEFT JOIN ({BATCH_CUSTOMER_SCORES_SQL}) s
+  ON s.CustomerID = CASE WHEN {not_nan_sql('i.CustomerID')} THEN CAST(trunc(i.CustomerID) AS BIGINT) END
+"""
+
+RFM_SCORE_DISTRIBUTION_SQL = f"""
+SELECT RFM_Score, CAST(count(*) AS BIGINT) AS customers, avg(Recency) AS mean_recency,
+       avg(Frequency) AS mean_frequency, avg(Monetary) AS mean_monetary
+FROM ({BATCH_CUSTOMER_SCORES_SQL}) s GROUP BY RFM_Score
+"""
+
+REJECTED_LINES_SQL = f"""
+WITH c AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, count(*) AS n
+  FROM invoice_lines GROUP BY ALL
+)
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, 'repeat' AS reason
+FROM (SELECT *, unnest(range(n - 1)) AS k FROM c WHERE n > 1) r
+UNION ALL
+SELECT * FROM (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+         CASE WHEN NOT ({COMPLETE_SQL}) THEN 'incomplete'
+              WHEN ({PARSE_DATE_SQL}) IS NULL THEN 'unparseable_date'
+              WHEN NOT (Quantity > 0 AND UnitPrice > 0) THEN 'not_a_sale' END AS reason
+  FROM c
+) x WHERE reason IS NOT NULL
+"""
+
+LINES_PREVIEW_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY CustomerID, InvoiceDate, InvoiceNo, StockCode, Description, Quantity, UnitPrice) AS INTEGER) AS rank,
+         CustomerID, Recency, Frequency, Monetary, RFM_Score
+  FROM ({BATCH_ENRICHED_LINES_SQL}) e
+) r WHERE rank <= 5
+"""
+
+RFM_MONTH_END_SNAPSHOTS_SQL = f"""
+WITH l AS ({BATCH_CLEAN_LINES_SQL}),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(InvoiceDate)), date_trunc('month', max(InvoiceDate)), INTERVAL 1 MONTH)) AS ms
+  FROM l
+),
+snap AS (SELECT months.ms, l.* FROM months JOIN l ON l.InvoiceDate < months.ms + INTERVAL 1 MONTH),
+anchors AS (SELECT ms, max(InvoiceDate) AS anchor FROM snap GROUP BY ms),
+per AS (
+  SELECT ms, CustomerID, max(InvoiceDate) AS last_purchase, count(DISTINCT InvoiceNo) AS f,
+         {money_sum_sql("Total_Price")} AS m
+  FROM snap GROUP BY ms, CustomerID
+)
+SELECT strftime(per.ms, '%Y-%m') AS Year_Month, CustomerID,
+       CAST(date_diff('day', CAST(last_purchase AS DATE), CAST(anchor AS DATE)) AS BIGINT) AS Recency,
+       CAST(f AS BIGINT) AS Frequency, m AS Monetary
+FROM per JOIN anchors USING (ms)
+"""
+
+SCORE_MIGRATION_SQL = f"""
+WITH a AS ({scores_sql(f"SELECT * FROM ({BATCH_CLEAN_LINES_SQL}) y WHERE Year = 2025")}),
+b AS ({scores_sql(f"SELECT * FROM ({BATCH_CLEAN_LINES_SQL}) y WHERE Year = 2026")})
+SELECT coalesce(a.CustomerID, b.CustomerID) AS CustomerID, a.RFM_Score AS score_2025, b.RFM_Score AS score_2026,
+       CASE WHEN a.RFM_Score IS NOT NULL AND b.RFM_Score IS NOT NULL THEN a.RFM_Score <> b.RFM_Score END AS moved
+FROM a FULL OUTER JOIN b ON a.CustomerID = b.CustomerID
+"""
+
+
 # ---------------------------------------------------------------------------
 # Quarantine, snapshots and year-over-year scores.
 

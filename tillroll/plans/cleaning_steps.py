@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tillroll.functions import calendar, text
 from tillroll.operators import cleaning, rfm
 from tillroll.plans.batch import write_table
-from tillroll.plans.sql_fragments import COMPLETE_SQL, PARSE_DATE_SQL, clean_sql, money_sum_sql
+from tillroll.plans.sql_fragments import (
+    COMPLETE_SQL,
+    PARSE_DATE_SQL,
+    clean_sql,
+    median_sql,
+    money_sum_sql,
+    quartiles_sql,
+)
 from tillroll.sources.tables import invoice_lines
 
 TEXT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Country"]
@@ -192,3 +199,23 @@ SELECT CAST(trunc(CustomerID) AS BIGINT) AS CustomerID,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS PurchaseFrequency, CAST(count(*) AS BIGINT) AS lines
 FROM ({SALES_LINES_SQL}) s GROUP BY 1
 """
+
+SALES_WITH_TOTALS_SQL = f"SELECT *, CAST(Quantity AS DOUBLE) * UnitPrice AS Total_Price FROM ({SALES_LINES_SQL}) s"
+
+TOTAL_PRICE_QUARTILES_SQL = quartiles_sql(SALES_WITH_TOTALS_SQL, "Total_Price")
+
+IQR_OUTLIER_FILTER_SQL = f"""
+SELECT s.* FROM ({SALES_WITH_TOTALS_SQL}) s, ({TOTAL_PRICE_QUARTILES_SQL}) f
+WHERE s.Total_Price BETWEEN f.lower_fence AND f.upper_fence
+"""
+
+PRODUCT_MEDIAN_PRICES_SQL = median_sql(SALES_LINES_SQL, "StockCode", "UnitPrice")
+
+DECIMAL_PRICE_REPAIR_SQL = f"""
+SELECT s.InvoiceNo, s.StockCode, s.Description, s.Quantity, s.InvoiceDate,
+       CASE WHEN s.UnitPrice > m.median_price * 100 THEN s.UnitPrice / 100
+            WHEN s.UnitPrice < m.median_price / 100 THEN s.UnitPrice * 100
+            ELSE s.UnitPrice END AS UnitPrice,
+       s.CustomerID, s.Country, s.Total_Price
+FROM ({SALES_WITH_TOTALS_SQL}) s JOIN ({PRODUCT_MEDIAN_PRICES_SQL}) m USING (StockCode)
+"""

@@ -30,7 +30,7 @@ from tillroll.functions.calendar import parse_invoice_date
 from tillroll.operators import cleaning, joins, rfm, stats
 from tillroll.operators.joins import attach_scalars
 from tillroll.plans.batch import write_table
-from tillroll.plans.sql_fragments import cleaned_lines_sql, money_sum_sql
+from tillroll.plans.sql_fragments import cleaned_lines_sql, median_sql, money_sum_sql
 from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, require_columns
 
 LINE_COLUMNS = [
@@ -226,25 +226,6 @@ SELECT a.* FROM a, f
 WHERE a.Total_Price BETWEEN f.lower_fence AND f.upper_fence AND NOT ({NON_PRODUCT_SQL})
 """
 
-# Exact per-product median with the interpolation of Spark's percentile.
-def median_sql(source: str, key: str, value: str) -> str:
-    return f"""
-SELECT {key}, CASE WHEN lo = hi OR xlo = xhi THEN xlo ELSE (hi - pos) * xlo + (pos - lo) * xhi END AS median_price, c AS lines
-FROM (
-  SELECT {key}, c, pos, lo, hi,
-         max(v) FILTER (WHERE i = lo) AS xlo, max(v) FILTER (WHERE i = hi) AS xhi
-  FROM (
-    SELECT {key}, v, i, c, (c - 1) * 0.5 AS pos, floor((c - 1) * 0.5) AS lo, ceil((c - 1) * 0.5) AS hi
-    FROM (SELECT {key}, CAST({value} AS DOUBLE) AS v,
-                 row_number() OVER (PARTITION BY {key} ORDER BY {value}) - 1 AS i,
-                 count(*) OVER (PARTITION BY {key}) AS c
-          FROM ({source}) s0) s1
-  ) s2
-  GROUP BY {key}, c, pos, lo, hi
-) s3
-"""
-
-
 DASHBOARD_CLEAN_LINES_SQL = f"""
 WITH p AS ({DASHBOARD_PRODUCT_LINES_SQL}),
 m AS ({median_sql("SELECT * FROM p", "StockCode", "UnitPrice")}),
@@ -272,3 +253,17 @@ SELECT CustomerID,
        CAST(Frequency AS BIGINT) AS Frequency, Monetary
 FROM g
 """
+
+RFM_QUARTILE_SCORES_SQL = f"""
+WITH r AS ({DASHBOARD_CUSTOMER_RFM_SQL}),
+t AS (
+  SELECT *,
+    CAST(ntile(4) OVER (ORDER BY Recency, CustomerID) AS INTEGER) AS R,
+    CAST(ntile(4) OVER (ORDER BY Frequency, CustomerID) AS INTEGER) AS F,
+    CAST(ntile(4) OVER (ORDER BY Monetary, CustomerID) AS INTEGER) AS M
+  FROM r
+)
+SELECT CustomerID, Recency, Frequency, Monetary, R, F, M,
+       CAST(R AS VARCHAR) || CAST(F AS VARCHAR) || CAST(M AS VARCHAR) AS RFM_Score
+FROM t
+"""

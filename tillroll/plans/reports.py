@@ -281,3 +281,28 @@ FROM (SELECT CustomerSegment, CustomerID, count(*) AS n, sum(CAST(Total_Price AS
              max(PurchaseFrequency) AS pf FROM l GROUP BY 1, 2) c
 GROUP BY 1
 """)
+
+TOP_PRODUCTS_BY_MONTH_SQL = _over_clean_lines(f"""
+SELECT * FROM (
+  SELECT Year_Month, CAST(row_number() OVER (PARTITION BY Year_Month ORDER BY revenue DESC, Description) AS INTEGER) AS rank,
+         Description, revenue
+  FROM (SELECT strftime(InvoiceDate, '%Y-%m') AS Year_Month, Description, {money_sum_sql('Total_Price')} AS revenue
+        FROM l GROUP BY 1, 2) g
+) r WHERE rank <= 3
+""")
+
+LATEST_INVOICE_TIME_SQL = f"""
+SELECT (SELECT max(InvoiceDate) FROM ({batch.BATCH_CLEAN_LINES_SQL}) b) AS batch_anchor,
+       (SELECT max(InvoiceDate) FROM ({dashboard.DASHBOARD_CLEAN_LINES_SQL}) d) AS dashboard_anchor
+"""
+
+PROFILE_COMPARISON_SQL = f"""
+WITH d AS ({dashboard.DASHBOARD_CUSTOMER_RFM_SQL}), b AS ({batch.BATCH_CUSTOMER_SCORES_SQL})
+SELECT coalesce(d.CustomerID, b.CustomerID) AS CustomerID,
+       d.Recency AS Recency_dashboard, b.Recency AS Recency_batch,
+       d.Frequency AS Frequency_dashboard, b.Frequency AS Frequency_batch,
+       d.Monetary AS Monetary_dashboard, b.Monetary AS Monetary_batch,
+       coalesce(d.CustomerID IS NULL OR b.CustomerID IS NULL OR d.Recency <> b.Recency OR d.Frequency <> b.Frequency
+                OR CAST(d.Monetary AS DECIMAL(18,4)) <> CAST(b.Monetary AS DECIMAL(18,4)), true) AS differs
+FROM d FULL OUTER JOIN b ON d.CustomerID = b.CustomerID
+"""

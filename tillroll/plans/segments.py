@@ -386,3 +386,69 @@ SELECT Segment, CAST(count(*) AS BIGINT) AS customers, count(*) / sum(count(*))
        CAST(row_number() OVER (ORDER BY count(*) DESC, Segment) AS INTEGER) AS rank
 FROM ({ASSIGN_SEGMENTS_SQL}) a GROUP BY Segment
 """
+
+SEGMENT_PROFILE_SQL = f"""
+SELECT Segment, round_even(avg(Recency) * 100, 0) / 100 AS Recency, round_even(avg(Frequency) * 100, 0) / 100 AS Frequency,
+       round_even(avg(Monetary) * 100, 0) / 100 AS Monetary, CAST(count(*) AS BIGINT) AS customers
+FROM ({ASSIGN_SEGMENTS_SQL}) a GROUP BY Segment
+"""
+
+SEGMENT_MONTHLY_REVENUE_SQL = f"""
+WITH l AS ({dashboard.DASHBOARD_CLEAN_LINES_SQL}), a AS ({ASSIGN_SEGMENTS_SQL})
+SELECT a.Segment, strftime(l.InvoiceDate, '%Y-%m') AS Year_Month,
+       CAST(sum(CAST(l.Total_Price AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT l.CustomerID) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS lines
+FROM l LEFT JOIN a USING (CustomerID) GROUP BY 1, 2
+"""
+
+SEGMENT_TOP_PRODUCTS_SQL = f"""
+WITH l AS ({dashboard.DASHBOARD_CLEAN_LINES_SQL}), a AS ({ASSIGN_SEGMENTS_SQL})
+SELECT * FROM (
+  SELECT Segment, CAST(row_number() OVER (PARTITION BY Segment ORDER BY revenue DESC, Description) AS INTEGER) AS rank,
+         Description, revenue
+  FROM (SELECT a.Segment, l.Description, CAST(sum(CAST(l.Total_Price AS DECIMAL(18,4))) AS DOUBLE) AS revenue
+        FROM l LEFT JOIN a USING (CustomerID) GROUP BY 1, 2) g
+) r WHERE rank <= 5
+"""
+
+PREDICT_POINT_SEGMENTS_SQL = f"""
+WITH r AS ({dashboard.DASHBOARD_CUSTOMER_RFM_SQL}),
+s AS (
+  SELECT avg(Recency) AS mr, coalesce(nullif(stddev_pop(Recency), 0), 1) AS sr,
+         avg(Frequency) AS mf, coalesce(nullif(stddev_pop(Frequency), 0), 1) AS sf,
+         avg(Monetary) AS mm, coalesce(nullif(stddev_pop(Monetary), 0), 1) AS sm
+  FROM r
+),
+p AS (
+  SELECT * FROM rfm_points
+  WHERE Recency BETWEEN 0 AND 365 AND Frequency BETWEEN 0 AND 8000 AND Monetary BETWEEN 0 AND 80000
+),
+d AS (
+  SELECT p.point_id, p.Recency, p.Frequency, p.Monetary, c.segment_id,
+         ((p.Recency - s.mr) / s.sr - c.Recency) ** 2 + ((p.Frequency - s.mf) / s.sf - c.Frequency) ** 2
+           + ((p.Monetary - s.mm) / s.sm - c.Monetary) ** 2 AS dist
+  FROM p, s, segment_centres c
+),
+best AS (
+  SELECT point_id, Recency, Frequency, Monetary, CAST(arg_min(segment_id, [dist, segment_id]) AS BIGINT) AS segment_id
+  FROM d GROUP BY 1, 2, 3, 4
+)
+SELECT point_id, Recency, Frequency, Monetary, segment_id,
+       CASE segment_id WHEN 0 THEN 'High Value' WHEN 1 THEN 'Loyal Customers'
+                       WHEN 2 THEN 'Potential Loyalists' WHEN 3 THEN 'At Risk' END AS Segment
+FROM best
+"""
+
+CUSTOMER_360_SQL = f"""
+WITH l AS ({batch.BATCH_CLEAN_LINES_SQL}),
+h AS (SELECT CustomerID, min(InvoiceDate) AS first_purchase, max(InvoiceDate) AS last_purchase,
+             CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS invoice_count, CAST(count(*) AS BIGINT) AS line_count
+      FROM l GROUP BY 1),
+s AS ({batch.BATCH_CUSTOMER_SCORES_SQL}),
+a AS ({ASSIGN_SEGMENTS_SQL})
+SELECT s.CustomerID, h.first_purchase, h.last_purchase, h.invoice_count, h.line_count,
+       s.Recency, s.Frequency, s.Monetary, s.RFM_Score,
+       CASE WHEN s.Monetary < 100 THEN 'Low' WHEN s.Monetary < 1000 THEN 'Medium' ELSE 'High' END AS CustomerSegment,
+       a.Segment
+FROM s JOIN h USING (CustomerID) LEFT JOIN a USING (CustomerID)
+"""

@@ -88,3 +88,41 @@ FROM (
 ) x
 WHERE Quantity > 0 AND UnitPrice > 0
 """
+
+
+# Exact per-product median with the interpolation of Spark's percentile.
+def median_sql(source: str, key: str, value: str) -> str:
+    return f"""
+SELECT {key}, CASE WHEN lo = hi OR xlo = xhi THEN xlo ELSE (hi - pos) * xlo + (pos - lo) * xhi END AS median_price, c AS lines
+FROM (
+  SELECT {key}, c, pos, lo, hi,
+         max(v) FILTER (WHERE i = lo) AS xlo, max(v) FILTER (WHERE i = hi) AS xhi
+  FROM (
+    SELECT {key}, v, i, c, (c - 1) * 0.5 AS pos, floor((c - 1) * 0.5) AS lo, ceil((c - 1) * 0.5) AS hi
+    FROM (SELECT {key}, CAST({value} AS DOUBLE) AS v,
+                 row_number() OVER (PARTITION BY {key} ORDER BY {value}) - 1 AS i,
+                 count(*) OVER (PARTITION BY {key}) AS c
+          FROM ({source}) s0) s1
+  ) s2
+  GROUP BY {key}, c, pos, lo, hi
+) s3
+"""
+
+
+def quartiles_sql(source: str, value: str, k: float = 1.5) -> str:
+    """``n, q1, q3, lower_fence, upper_fence`` of ``value`` over ``source``,
+    with the neighbours found by ``row_number`` and Spark's interpolation."""
+    return f"""
+WITH a AS ({source}),
+n AS (SELECT count(*) AS n FROM a),
+r AS (SELECT {value} AS v, row_number() OVER (ORDER BY {value}) - 1 AS i FROM a),
+q AS (
+  SELECT p, pos, lo, hi, (SELECT v FROM r WHERE i = lo) AS xlo, (SELECT v FROM r WHERE i = hi) AS xhi
+  FROM (SELECT p, (n - 1) * p AS pos, floor((n - 1) * p) AS lo, ceil((n - 1) * p) AS hi
+        FROM n, (VALUES (CAST(0.25 AS DOUBLE)), (CAST(0.75 AS DOUBLE))) t(p)) z
+),
+qv AS (SELECT p, CASE WHEN lo = hi OR xlo = xhi THEN xlo ELSE (hi - pos) * xlo + (pos - lo) * xhi END AS v FROM q),
+g AS (SELECT max(v) FILTER (WHERE p = 0.25) AS q1, max(v) FILTER (WHERE p = 0.75) AS q3 FROM qv)
+SELECT CAST((SELECT n FROM n) AS BIGINT) AS n, q1, q3, q1 - {k} * (q3 - q1) AS lower_fence, q3 + {k} * (q3 - q1) AS upper_fence
+FROM g
+"""
