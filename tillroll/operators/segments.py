@@ -39,9 +39,6 @@ class ZStats:
     means: dict
     stds: dict  # population deviation, 0 replaced by 1
 
-    def rows(self):
-        return [(m, self.means[m], self.stds[m]) for m in METRICS]
-
 
 def zscore_stats(rfm: DataFrame, metrics=METRICS) -> ZStats:
     aggs = []

@@ -31,7 +31,7 @@ from tillroll.operators import cleaning, joins, rfm, stats
 from tillroll.operators.joins import attach_scalars
 from tillroll.plans.batch import write_table
 from tillroll.plans.sql_fragments import cleaned_lines_sql, median_sql, money_sum_sql
-from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, require_columns
+from tillroll.sources.tables import invoice_lines, require_columns
 
 LINE_COLUMNS = [
     "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
