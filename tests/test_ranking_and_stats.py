@@ -70,3 +70,20 @@ def test_group_medians_even_and_odd(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 1.0), ("b", 2.0), ("b", 10.0)], "k string, v double")
     got = {r.k: r.m for r in stats.group_medians(df, "k", "v", "m").collect()}
     assert got == {"a": 2.0, "b": 2.0}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tillroll.operators import joins
+
+    # One made-up hot key holding most rows.
+    rows = spark.createDataFrame([(1 if i % 5 else i, i) for i in range(500)], "k bigint, v bigint")
+    table = spark.createDataFrame([(k, f"t{k}") for k in range(0, 500, 5)] + [(1, "hot")], "k bigint, name string")
+    counts = rows.groupBy("k").count()
+    hot = joins.hot_keys(counts, "k", "count", partitions=4)
+    assert hot == [1]
+    for how in ("inner", "left"):
+        salted = joins.salted_join(rows, table, "k", how, hot, 4)
+        plain = rows.join(table, "k", how)
+        assert sorted(map(tuple, salted.select("k", "v", "name").collect())) == sorted(
+            map(tuple, plain.select("k", "v", "name").collect())
+        )

@@ -39,6 +39,35 @@ def materialize_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int | None = None) -> list:
+    """Keys holding more than one partition's share of all rows.
+
+    At most ``partitions`` keys can qualify, so the list is bounded by the
+    partition count, never by the data.
+    """
+    spark = counts.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col(count_col) > total / parts).select(key).collect()]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list, salts: int) -> DataFrame:
+    """Equi-join on ``key`` where each hot key's rows are spread over ``salts``
+    buckets (by a hash of the whole row, so a recomputed task salts alike) and
+    its table row is repeated once per bucket."""
+    is_hot = F.col(key).isin(hot)
+    salted_rows = rows.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))).otherwise(F.lit(0))
+    )
+    salted_table = table.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).otherwise(F.array(F.lit(0).cast("bigint")))),
+    )
+    return salted_rows.join(salted_table, on=[key, "_salt"], how=how).drop("_salt")
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,
@@ -46,14 +75,23 @@ def attach(
     how: str = "left",
     table_rows: int | None = None,
     row_bytes: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
-    """Join ``table`` onto ``rows``; broadcast it only when its size is known to fit."""
+    """Join ``table`` onto ``rows``; broadcast it only when its size is known to fit.
+
+    Otherwise a sort-merge join: with ``hot`` keys given (see ``hot_keys``)
+    their rows are salted over the shuffle partitions; in any case adaptive
+    execution splits partitions that still come out skewed.
+    """
     spark = rows.sparkSession
     if table_rows is None:
         table, table_rows = materialize_lookup(table)
     width = row_bytes or 16 * len(table.columns)
     if fits_broadcast(spark, table_rows, width):
         return rows.join(F.broadcast(table), on=on, how=how)
+    if hot and isinstance(on, str):
+        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return salted_join(rows, table, on, how, hot, salts)
     return rows.join(table, on=on, how=how)
 
 

@@ -83,11 +83,22 @@ class BatchJob:
 
 
 def prepare_batch(raw: DataFrame) -> BatchJob:
-    """Clean, score and enrich; the cleaned lines are persisted before they fan out."""
+    """Clean, score and enrich; the cleaned lines are persisted before they fan out.
+
+    When the customer table is too large to broadcast, customers holding more
+    than a partition's share of lines are salted in the join back onto lines.
+    """
     cleaned = clean_batch(raw)
     lines = cleaned.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    customers, n = joins.materialize_lookup(score_customers(lines))
-    enriched = joins.attach(lines, customers, "CustomerID", "inner", table_rows=n, row_bytes=64)
+    history = rfm.rfm_batch(lines, keep_history=True)
+    customers, n = joins.materialize_lookup(rfm.score_quartiles(history))
+    hot = None
+    if not joins.fits_broadcast(raw.sparkSession, n, 64):
+        hot = joins.hot_keys(customers, "CustomerID", "line_count")
+    enriched = joins.attach(
+        lines, customers.select(*SCORE_COLUMNS), "CustomerID", "inner", table_rows=n, row_bytes=64, hot=hot
+    )
+    customers = customers.select(*SCORE_COLUMNS)
     return BatchJob(lines, customers, n, enriched.select(*ENRICHED_COLUMNS), cleaned.unparseable)
 
 
@@ -132,14 +143,17 @@ def batch_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrich_lines_with_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw line, unchanged, with its customer's batch scores (null if none)."""
     raw = invoice_lines(spark, source_dir)
-    customers, n = joins.materialize_lookup(
-        score_customers(batch_lines(raw)).select("CustomerID", "Recency", "Frequency", "Monetary", "RFM_Score")
+    scored, n = joins.materialize_lookup(
+        rfm.score_quartiles(rfm.rfm_batch(batch_lines(raw), keep_history=True))
     )
-    keyed = raw.withColumn("_customer", cleaning.customer_id_as_long(F.col("CustomerID")))
-    joined = joins.attach(
-        keyed, customers.withColumnRenamed("CustomerID", "_customer"), "_customer", "left",
-        table_rows=n, row_bytes=48,
+    hot = None
+    if not joins.fits_broadcast(spark, n, 48):
+        hot = joins.hot_keys(scored.withColumnRenamed("CustomerID", "_customer"), "_customer", "line_count")
+    customers = scored.select(
+        F.col("CustomerID").alias("_customer"), "Recency", "Frequency", "Monetary", "RFM_Score"
     )
+    keyed = raw.withColumn("_customer", cleaning.customer_id_as_long(F.col("CustomerID")))
+    joined = joins.attach(keyed, customers, "_customer", "left", table_rows=n, row_bytes=48, hot=hot)
     return joined.select(*INVOICE_COLUMNS, "Recency", "Frequency", "Monetary", "RFM_Score")
 
 

@@ -95,9 +95,12 @@ def clean_dashboard(raw: DataFrame) -> DashboardCleaning:
         rfm.spend_tier(F.col("spend")).alias("CustomerSegment"),
         "PurchaseFrequency",
     )
+    hot = None
+    if not joins.fits_broadcast(raw.sparkSession, n_customers, 40):
+        hot = joins.hot_keys(customers, "CustomerID", "line_count")
     lines = joins.attach(
         repairs.withColumn("UnitPrice", F.col("_repaired_price")),
-        tiers, "CustomerID", "left", table_rows=n_customers, row_bytes=40,
+        tiers, "CustomerID", "left", table_rows=n_customers, row_bytes=40, hot=hot,
     ).select(*LINE_COLUMNS)
     return DashboardCleaning(lines, customers, n_customers, fences, sales, products, repairs)
 
