@@ -19,7 +19,9 @@ def brute_ntile(n, tiles=4):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 6, 7, 13, 101, 1000])
-def test_ntile_matches_builtin(spark, n):
+def test_ntile_matches_builtin(spark, n, monkeypatch):
+    # Small ranges, so that every size spans several range partitions.
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 7)
     rnd = random.Random(n)
     rows = [(i, rnd.randint(0, 3)) for i in range(n)]  # heavy ties in the metric
     df = spark.createDataFrame(rows, "id bigint, v bigint").repartition(3)

@@ -20,6 +20,9 @@ from tillroll.session import checkpoint
 _PART_SHIFT = 33
 _LOCAL_MASK = (1 << _PART_SHIFT) - 1
 
+# Rows per range partition when the number of ranges is chosen from the data.
+ROWS_PER_RANGE = 1_000_000
+
 
 def global_positions(
     df: DataFrame, order_cols: list[str], pos_col: str = "_pos", partitions: int | None = None
@@ -30,7 +33,10 @@ def global_positions(
     reproducible.
     """
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, -(-df.count() // ROWS_PER_RANGE)))
+    parts = partitions
     numbered = checkpoint(
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
