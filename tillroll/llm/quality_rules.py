@@ -95,7 +95,10 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         "n_exclamations": length - F.length(F.replace("_joined", F.lit("!"), F.lit(""))),
         "n_distinct_words": F.size(F.array_distinct("_hashes")),
     }
-    return read.withColumn("_quality", F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])).drop(
+    counted = F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])
+    # Exploding a single element keeps filters on the counts from being rewritten
+    # into copies of the expressions that compute them.
+    return read.withColumn("_quality", F.explode(F.array(counted))).drop(
         "_words", "_lines", "_hashes", "_windows", "_joined"
     )
 
