@@ -28,7 +28,10 @@ _HALF = WINDOW_WORDS // 2
 BUCKET_BYTES = 12 << 20
 
 _NAMES = "bucket int, doc_ids binary, rows binary, counts binary, names binary, places binary"
-_FLAGS = "row long, bucket int, places binary"
+_PACKED = "part int, bucket int, rows binary, counts binary, places binary"
+_FLAGS = "row long, buckets binary, places binary"
+# Buckets whose flags meet in one task when they are sorted by text.
+BUCKETS_PER_PART = 8
 
 
 def recompress(words: np.ndarray, text: np.ndarray, rounds: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,16 +103,33 @@ def _send(part: pa.RecordBatch, names: np.ndarray, text: np.ndarray, buckets: in
         )
 
 
-def _marked(flags: list[dict], names: np.ndarray, buckets: int) -> np.ndarray:
+def _marked(flagged: tuple[bytes, bytes], names: np.ndarray, buckets: int) -> np.ndarray:
     """One text's names as a mask of those that the comparison flagged."""
     order, limits = _dealt(names, buckets)
+    bucket, place = (np.frombuffer(x, "<i4") for x in flagged)
     out = np.zeros(len(names), bool)
-    for flag in flags:
-        out[order[limits[flag["bucket"]] + np.frombuffer(flag["places"], "<i4")]] = True
+    out[order[limits[bucket] + place]] = True
     return out
 
 
-def compare_names(sent: DataFrame, only_later: bool) -> DataFrame:
+def _column(table: pa.Table, name: str, kind: str) -> np.ndarray:
+    """Arrays stored as binary values, one after another."""
+    return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table[name]])
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """Bring each text's flags from all buckets together."""
+    counts = _column(table, "counts", "<i4")
+    per_bucket = [len(v.as_buffer()) // 4 for v in table["places"]]
+    buckets = np.repeat(table["bucket"].to_numpy().astype("<i4"), per_bucket)
+    rows = np.repeat(_column(table, "rows", "<i8"), counts)
+    order = np.argsort(rows, kind="stable")
+    texts, first = np.unique(rows[order], return_index=True)
+    parts = [[x.tobytes() for x in np.split(v[order], first[1:])] for v in (buckets, _column(table, "places", "<i4"))]
+    return pa.table({"row": texts, "buckets": pa.array(parts[0], pa.binary()), "places": pa.array(parts[1], pa.binary())})
+
+
+def compare_names(sent: DataFrame, buckets: int, only_later: bool) -> DataFrame:
     """Flag names that documents share; with ``only_later``, not in the smallest ``doc_id``.
 
     A bucket holds a fixed share of all names.  A flag is the place sent with
@@ -118,12 +138,9 @@ def compare_names(sent: DataFrame, only_later: bool) -> DataFrame:
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: str) -> np.ndarray:
-            return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table[name]])
-
-        counts, rows, names = column("counts", "<i4"), column("rows", "<i8"), column("names", "<u8")
+        counts, rows, names = (_column(table, n, k) for n, k in (("counts", "<i4"), ("rows", "<i8"), ("names", "<u8")))
         owner = np.repeat(np.arange(len(counts)), counts)
-        doc = column("doc_ids", "<i8")[owner]
+        doc = _column(table, "doc_ids", "<i8")[owner]
         order = np.argsort(names, kind="stable")
         changes = np.ones(len(order), bool)
         changes[1:] = names[order[1:]] != names[order[:-1]]
@@ -135,17 +152,24 @@ def compare_names(sent: DataFrame, only_later: bool) -> DataFrame:
         else:
             flagged = np.repeat(np.maximum.reduceat(doc[order], begins) > least, sizes)
         at = np.sort(order[flagged])
-        places = column("places", "<i4")
+        places = _column(table, "places", "<i4")
         place = places[at] if len(places) else (at - (np.cumsum(counts) - counts)[owner[at]]).astype("<i4")
-        texts, first = np.unique(owner[at], return_index=True)
-        parts = [p.tobytes() for p in np.split(place, first[1:])] if len(at) else []
-        bucket = np.full(len(texts), table["bucket"][0].as_py(), np.int32)
-        return pa.table({"row": rows[texts], "bucket": bucket, "places": pa.array(parts, pa.binary())})
-
-    flags = sent.groupBy("bucket").applyInArrow(compare, _FLAGS)
-    return flags.groupBy("row").agg(F.collect_list(F.struct("bucket", "places")).alias("flags"))
-
-
+        part = (rows.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        bucket, out = table["bucket"][0].as_py(), []
+        for p in np.unique(part[owner[at]]).tolist():
+            own = part[owner[at]] == p
+            texts, flags = np.unique(owner[at][own], return_counts=True)
+            packed = [rows[texts], flags.astype("<i4"), place[own]]
+            out.append({"part": p, "bucket": bucket} | dict(zip(("rows", "counts", "places"), (x.tobytes() for x in packed))))
+        return pa.Table.from_pylist(out, _PACKED_ARROW)
+
+    parts = -(-buckets // BUCKETS_PER_PART)
+    return sent.groupBy("bucket").applyInArrow(compare, _PACKED).groupBy("part").applyInArrow(_by_text, _FLAGS)
+
+
+_PACKED_ARROW = pa.schema(
+    [("part", pa.int32()), ("bucket", pa.int32()), ("rows", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())]
+)
 _KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -154,13 +178,12 @@ def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for lo, hi in textscan.slices(batch.column(1)):
             total, removed, kept = [], [], []
-            for text, flags in zip(*(c.slice(lo, hi - lo).to_pylist() for c in batch.columns[1:])):
+            for text, places in zip(*(c.slice(lo, hi - lo).to_pylist() for c in batch.columns[1:])):
                 words = (text or "").encode().split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                for flag in flags or []:
-                    start = np.frombuffer(flag["places"], "<i4")
-                    np.add.at(edge, start, 1)
-                    np.add.at(edge, start + WINDOW_WORDS, -1)
+                start = np.frombuffer(places or b"", "<i4")
+                np.add.at(edge, start, 1)
+                np.add.at(edge, start + WINDOW_WORDS, -1)
                 stays = np.cumsum(edge)[:-1] == 0
                 total.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
@@ -198,19 +221,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 name, text, begin, end = found.symbols()
                 limits = np.searchsorted(text, np.arange(part.num_rows + 1))
                 shared = np.zeros(len(found.hashes) + 1, np.int64)
-                for k, flags in enumerate(part.column("flags").to_pylist()):
+                for k, flagged in enumerate(zip(part.column("buckets").to_pylist(), part.column("places").to_pylist())):
                     own = slice(limits[k], limits[k + 1])
-                    hit = _marked(flags, name[own], buckets)
+                    hit = _marked(flagged, name[own], buckets)
                     np.add.at(shared, begin[own][hit], 1)
                     np.add.at(shared, end[own][hit], -1)
                 names, text = found.windows()
                 due = np.cumsum(shared)[found.window_starts + _HALF] > 0
                 yield from _send(part, names[due], text[due], buckets, (found.window_starts - found.first[text])[due])
 
-    symbols = compare_names(texts.where("doc_id is not null").mapInArrow(send_symbols, _NAMES), only_later=False)
-    near = texts.join(symbols, "row").select("doc_id", "text", "row", "flags")
-    windows = compare_names(near.mapInArrow(send_windows, _NAMES), only_later=True)
-    return texts.join(windows, "row", "left").select("doc_id", "text", "flags").mapInArrow(_without_windows, _KEPT)
+    symbols = compare_names(texts.where("doc_id is not null").mapInArrow(send_symbols, _NAMES), buckets, only_later=False)
+    near = texts.join(symbols, "row").select("doc_id", "text", "row", "buckets", "places")
+    windows = compare_names(near.mapInArrow(send_windows, _NAMES), buckets, only_later=True)
+    return texts.join(windows, "row", "left").select("doc_id", "text", "places").mapInArrow(_without_windows, _KEPT)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
