@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import textscan
@@ -210,7 +210,7 @@ def read_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_long(sets.names()), pa.array(own, pa.binary())], ["shingles", "members"])
 
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-    return texts.mapInArrow(members, "shingles long, members binary").dropDuplicates(["shingles"])
+    return texts.mapInArrow(members, "shingles long, members binary")
 
 
 def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -218,9 +218,9 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
 
     Documents link when the Jaccard similarity of their sets of ``width``-word
     shingles is at least ``percent``; the component is named by its smallest
-    ``doc_id``.  Equal sets are one node.  A first pass compares each set with
-    one promising neighbour only, which joins most groups of copies; a second
-    compares all candidates that are still in different components.  A text
+    ``doc_id``.  Equal sets are one node.  A first pass compares neighbours in each
+    bucket only, which joins most groups of copies; a second compares all
+    candidates that are still in different components.  A text
     without words links with nothing; rows that repeat a ``doc_id`` are
     separate documents of that id.
     """
@@ -231,19 +231,17 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
         )
     )
     keys = index_sets(documents, width, percent).repartition("key")
-    shared = keys.groupBy("key").agg(F.min("shingles").alias("leader"), F.max("shingles").alias("_last")).where("leader < _last")
-    buckets = checkpoint(keys.join(shared.drop("_last").hint("shuffle_hash"), "key"))
+    shared = keys.groupBy("key").agg(F.min("shingles").alias("lo"), F.max("shingles").alias("hi")).where("lo < hi").select("key")
+    buckets = checkpoint(keys.join(shared.hint("shuffle_hash"), "key").distinct())
 
     maybe = _may_be_similar(percent)
-    leaders = buckets.where("leader < shingles").groupBy(F.col("leader").alias("a"), F.col("shingles").alias("b")).agg(
-        F.count(F.lit(1)).alias("common")
+    # Neighbours in a random order of each bucket: as many pairs as rows, yet they join most groups of copies.
+    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "shingles"))
+    met = buckets.join(sets, "shingles").withColumn("b", F.struct("shingles", "n_shingles", *_PARITY))
+    neighbours = met.withColumn("a", F.lag("b").over(order)).where(F.col("a").isNotNull() & maybe)
+    likely = checkpoint(
+        neighbours.select(F.least("a.shingles", "b.shingles").alias("a"), F.greatest("a.shingles", "b.shingles").alias("b")).distinct()
     )
-    a, b = sets.alias("a"), sets.alias("b")
-    likely = (
-        leaders.join(a, F.col("a") == F.col("a.shingles")).join(b, F.col("b") == F.col("b.shingles")).where(maybe)
-        .groupBy(F.col("b.shingles").alias("b")).agg(F.max_by(F.col("a.shingles"), "common").alias("a"))
-    )
-    likely = checkpoint(likely.select("a", "b"))
     in_buckets = checkpoint(buckets.select("shingles").distinct())
     members = checkpoint(read_sets(documents, sets.join(in_buckets, "shingles").select("doc_id"), width))
     links = checkpoint(verified(likely, members, percent))
