@@ -54,3 +54,13 @@ def test_monthly_distinct_customers_close(spark, small_dir):
     exact = lines.groupBy(F.date_format("InvoiceDate", "yyyy-MM").alias("m")).agg(F.countDistinct("CustomerID").alias("c"))
     for r in exact.collect():
         assert abs(est[r.m] - r.c) <= 0.05 * r.c
+
+
+def test_cut_after_a_tie_that_ends_before_the_tile(spark):
+    customers = spark.range(1000).select(
+        F.col("id").alias("CustomerID"), F.when(F.col("id") < 249, 0).otherwise(F.col("id")).alias("m")
+    )
+    cuts = approx.tile_cuts(customers, "m", "CustomerID", 1000)
+    tiles = {r["t"]: r["count"] for r in customers.groupBy(approx.tile_from_cuts("m", "CustomerID", cuts).alias("t")).count().collect()}
+    assert all(abs(tiles[t] - 250) <= 10 for t in (1, 2, 3, 4))
+    assert approx.tile_cuts(customers.limit(0), "m", "CustomerID", 0) == []

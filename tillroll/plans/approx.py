@@ -25,6 +25,9 @@ from tillroll.sources.tables import invoice_lines
 
 ACCURACY = 10_000
 
+# Marks a cut that lies after all customers with the cut's value.
+AFTER = "after"
+
 
 def approx_quartiles(df: DataFrame, column: str, k: float = 1.5, accuracy: int = ACCURACY) -> DataFrame:
     row = df.agg(
@@ -55,6 +58,8 @@ def tile_cuts(customers: DataFrame, metric: str, key: str, n: int, tiles: int =
     # or below it; (s + 1) / n aims at the first customer of the next tile.
     fracs = [min(1.0, max(0.0, (s + 1) / max(n, 1))) for s in starts]
     values = customers.agg(F.percentile_approx(F.col(metric), fracs, accuracy).alias("v")).first()["v"]
+    if values is None:
+        return []
     counts = customers.agg(
         *[F.sum(F.when(F.col(metric) < v, 1).otherwise(0)).alias(f"b{i}") for i, v in enumerate(values)],
         *[F.sum(F.when(F.col(metric) == v, 1).otherwise(0)).alias(f"e{i}") for i, v in enumerate(values)],
@@ -67,12 +72,13 @@ def tile_cuts(customers: DataFrame, metric: str, key: str, n: int, tiles: int =
             key_aggs.append(F.percentile_approx(F.when(F.col(metric) == v, F.col(key)), frac, accuracy).alias(f"k{i}"))
             plan.append((v, f"k{i}"))
         else:
-            plan.append((v, None))
+            # Equal values that all lie before the tile's start belong to the tile before it.
+            plan.append((v, AFTER if below + equal <= s else None))
     keys = customers.agg(*key_aggs).first() if key_aggs else {}
     cuts = []
     for v, name in plan:
         # A customer is at or past the cut when (metric, key) >= (v, key_cut).
-        cuts.append((v, keys[name] if name else None))
+        cuts.append((v, keys[name] if name and name != AFTER else name))
     return cuts
 
 
@@ -81,6 +87,8 @@ def tile_from_cuts(metric: str, key: str, cuts) -> F.Column:
     for v, k in cuts:
         if k is None:
             past = F.col(metric) >= F.lit(v)
+        elif k == AFTER:
+            past = F.col(metric) > F.lit(v)
         else:
             past = (F.col(metric) > F.lit(v)) | ((F.col(metric) == F.lit(v)) & (F.col(key) >= F.lit(k)))
         tile = tile + past.cast("int")

@@ -128,7 +128,7 @@ def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint
         current = store.read("months")
         if current is not None:
             delta = current.unionByName(delta).groupBy("Year_Month").agg(
-                F.sum("Total_Price").cast(MONEY_TYPE).alias("Total_Price"),
+                F.sum("Total_Price").cast(incremental.TOTAL_TYPE).alias("Total_Price"),
                 F.sum("lines").cast("bigint").alias("lines"),
             )
         store.commit(f"epoch-{epoch_id}", replace={"months": delta}, append={"seen_rows": fresh.select("_key")})
