@@ -105,7 +105,9 @@ def first_lines(documents: DataFrame) -> DataFrame:
         rests.repartition("rest").groupBy("rest").agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
         .where("lo < hi").select("rest")
     )
-    near = _near_earlier(lines, first, shared)
+    # Only lines that share a block's rest are read again.
+    suspects = rests.join(shared, "rest", "left_semi").select("name").distinct()
+    near = _near_earlier(lines, checkpoint(first.join(suspects, "name", "left_semi")), shared)
     return first.join(near, "name", "left_anti").groupBy(F.col("first.row").alias("_row")).agg(
         F.sort_array(F.collect_list("first.n")).alias("_kept")
     )
