@@ -50,8 +50,11 @@ class BatchCleaning:
     unparseable: DataFrame    # distinct complete rows whose date fits neither form
 
 
-def clean_batch(raw: DataFrame) -> BatchCleaning:
-    """Batch cleaning of raw invoice lines, up to and including text cleaning."""
+def clean_batch(raw: DataFrame, sales_only: bool = True) -> BatchCleaning:
+    """Batch cleaning of raw invoice lines, up to and including text cleaning.
+
+    Without ``sales_only``, priced lines of any quantity stay.
+    """
     require_columns(raw)
     df = cleaning.dedup_rows(raw)
     df = cleaning.drop_incomplete(df)
@@ -59,7 +62,7 @@ def clean_batch(raw: DataFrame) -> BatchCleaning:
     df, unparseable = cleaning.split_unparseable_dates(df)
     df = cleaning.add_line_total(df)
     df = cleaning.add_calendar_parts(df, "batch")
-    df = cleaning.filter_valid_sales(df)
+    df = cleaning.filter_valid_sales(df) if sales_only else df.where(F.col("UnitPrice") > 0)
     df = text.clean_text(df, "batch")
     return BatchCleaning(df, unparseable)
 

@@ -9,6 +9,7 @@ customer onto the dashboard-cleaned lines.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,12 @@ class SegmentContext:
     rfm: DataFrame            # dashboard customer table, checkpointed
     customers: int
     zstats: segments.ZStats
-    centres: dict             # stored centres by segment id
+    source_dir: str
+
+    @cached_property
+    def centres(self) -> dict:
+        """Stored centres by segment id, read when a job first asks for them."""
+        return segments.centres_from_table(read_table(self.rfm.sparkSession, self.source_dir, "segment_centres"))
 
 
 def segment_context(
@@ -49,8 +55,7 @@ def segment_context(
     rfm = checkpoint(dashboard.customer_rfm(cleaned))
     n = rfm.count()
     zs = segments.zscore_stats(rfm)
-    centres = segments.centres_from_table(read_table(spark, source_dir, "segment_centres"))
-    return SegmentContext(rfm, n, zs, centres)
+    return SegmentContext(rfm, n, zs, source_dir)
 
 
 def assign_to_centres(ctx: SegmentContext) -> DataFrame:
