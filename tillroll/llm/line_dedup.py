@@ -29,40 +29,51 @@ def with_row(documents: DataFrame) -> DataFrame:
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
     """``at`` (document, then line number), ``line`` and a ``name`` for each line long enough."""
-    lines = documents.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("n", "line"))
+    lines = documents.select("doc_id", "_row", F.posexplode_outer(F.split("text", "\n")).alias("n", "line"))
     at = F.struct("doc_id", F.col("_row").alias("row"), "n").alias("at")
     return lines.select(at, F.btrim("line", F.lit(WHITE_SPACE)).alias("line")).where(
         F.length("line") >= MIN_LINE_CHARS
     ).withColumn("name", F.xxhash64("line"))
 
 
-def _blocks(line: Column) -> Column:
-    """The line's blocks, each keyed by the rest of the line.
+def _blocks(line: Column) -> list[tuple[Column, Column, int]]:
+    """The line's blocks: a hash of the rest of the line, the block itself, and its extra characters.
 
     Cuts follow from the length of the shorter line of a pair, so a line is cut
     both for its own length and for one character less.
     """
     length = F.length(line)
 
-    def block(longer: int, k: int) -> Column:
+    def block(longer: int, k: int) -> tuple[Column, Column, int]:
         short = length - longer
         start, end = (F.floor(short * F.lit(j) / BLOCKS).cast("int") for j in (k, k + 1))
         rest = F.xxhash64(
             F.substring(line, F.lit(1), start), F.substring(line, end + longer + 1, length), short, F.lit(k)
         )
-        return F.struct(
-            rest.alias("rest"), F.lit(longer).alias("longer"), (start + 1).alias("start"), (end - start + longer).alias("size")
-        )
+        return rest, F.substring(line, start + 1, end - start + longer), longer
+
+    return [block(longer, k) for longer in (0, 1) for k in range(BLOCKS)]
 
-    return F.array(*[block(longer, k) for longer in (0, 1) for k in range(BLOCKS)])
+
+def _rests(lines: DataFrame) -> DataFrame:
+    """``name`` and ``rest``, one row for each block of each line."""
+    # The plain explode would add a filter that trims and cuts every line again.
+    return lines.select("name", F.array(*[rest for rest, _, _ in _blocks(F.col("line"))]).alias("rests")).select(
+        "name", F.explode_outer("rests").alias("rest")
+    )
 
 
 def _near_earlier(lines: DataFrame, first: DataFrame, shared: DataFrame) -> DataFrame:
     """Names of lines within one edit of an earlier line, by deletion variants of shared blocks."""
-    read = checkpoint(lines.join(first.withColumnRenamed("first", "at"), ["name", "at"]).dropDuplicates(["name"]))
-    block = read.select("name", "at", "line", F.explode(_blocks(F.col("line"))).alias("b")).join(
-        shared.withColumnRenamed("rest", "_rest"), F.col("b.rest") == F.col("_rest")
-    ).select("name", "at", "b.rest", "b.longer", F.substring("line", F.col("b.start"), F.col("b.size")).alias("block"))
+    # One number finds a line, so that little but text is shuffled.
+    place = F.xxhash64("at", "name").alias("place")
+    wanted = first.withColumnRenamed("first", "at").select(place, "name", "at")
+    read = checkpoint(lines.select(place, "line").join(wanted, "place").drop("place").dropDuplicates(["name"]))
+    blocks = F.array(*[
+        F.struct(rest.alias("rest"), block.alias("block"), F.lit(longer).alias("longer")) for rest, block, longer in _blocks(F.col("line"))
+    ])
+    block = read.select("name", "at", blocks.alias("blocks")).select("name", "at", F.inline_outer("blocks")).join(shared, "rest")
+
     def variant(role: str, *key: Column | str) -> Column:
         return F.struct(F.lit(role).alias("role"), F.xxhash64("rest", *key).alias("key"))
 
@@ -100,10 +111,9 @@ def first_lines(documents: DataFrame) -> DataFrame:
     """
     lines = numbered_lines(documents)
     first = checkpoint(lines.groupBy("name").agg(F.min("at").alias("first")))
-    rests = lines.select("name", F.explode(F.transform(_blocks(F.col("line")), lambda b: b["rest"])).alias("rest"))
+    rests = _rests(lines)
     shared = checkpoint(
-        rests.repartition("rest").groupBy("rest").agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
-        .where("lo < hi").select("rest")
+        rests.groupBy("rest").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("rest")
     )
     # Only lines that share a block's rest are read again.
     suspects = rests.join(shared, "rest", "left_semi").select("name").distinct()
