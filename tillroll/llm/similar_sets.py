@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import textscan
 from tillroll.llm.components import connected_components
+from tillroll.operators import joins
 from tillroll.session import checkpoint
 from tillroll.sources.tables import read_table
 
@@ -28,7 +29,7 @@ SIMILARITY_PERCENT = 85
 # Partitions tried for a set whose shingles leave too many segments empty.
 PARTITIONS = 8
 
-_SETS = "doc_id long, n_shingles long, shingles long, parity0 long, parity1 long, parity2 long, parity3 long"
+_SETS = "doc_id long, n_shingles long, shingles long, parity0 long, parity1 long, parity2 long, parity3 long, sketch binary"
 _PARITY = [f"parity{k}" for k in range(4)]
 
 
@@ -74,6 +75,23 @@ class Shingles:
         odd = np.bincount(self.owner * 256 + bit, minlength=len(self.sizes) * 256) & 1
         return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, 4)
 
+    def sketches(self) -> list[bytes]:
+        """Parities as above, with at least one bit per shingle, for the second look at a pair."""
+        power = np.maximum(np.ceil(np.log2(np.maximum(self.sizes, 1))), 8).astype(np.int64)
+        first = np.concatenate([np.zeros(1, np.int64), np.cumsum(1 << power)])
+        bit = (self.value >> (64 - power[self.owner]).astype(np.uint64)).astype(np.int64)
+        odd = np.zeros(first[-1], np.uint8)
+        places, counts = np.unique(first[self.owner] + bit, return_counts=True)
+        odd[places] = counts & 1
+        packed = np.packbits(odd)
+        return [packed[a:b].tobytes() for a, b in zip(first[:-1] // 8, first[1:] // 8)]
+
+
+def bits_apart(x: bytes, y: bytes) -> int:
+    """In how many bits two sketches differ, the longer one folded to the shorter one's length."""
+    x, y = sorted((np.unpackbits(np.frombuffer(v, np.uint8)) for v in (x, y)), key=len)
+    return int(np.count_nonzero(x != np.bitwise_xor.reduce(y.reshape(len(x), -1), axis=1)))
+
 
 @cache
 def band_plan(band: int, percent: int) -> tuple[int, int, int]:
@@ -153,8 +171,8 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
                 parity = sets.parities()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(sets.sizes), _long(sets.names()),
-                     *[pa.array(np.ascontiguousarray(parity[:, k])) for k in range(4)]],
-                    ["doc_id", "n_shingles", "shingles", *_PARITY],
+                     *[pa.array(np.ascontiguousarray(parity[:, k])) for k in range(4)], pa.array(sets.sketches(), pa.binary())],
+                    ["doc_id", "n_shingles", "shingles", *_PARITY, "sketch"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _SETS)
@@ -183,8 +201,30 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, by counting common shingles."""
+def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """The pairs ``a``, ``b`` of set names with each side's ``columns`` from ``table``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("shingles").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in ("a", "b")])
+
+
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that sketches do not rule out; no similar pair is lost."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns[2:]))
+            keep = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * (m + n) for x, y, m, n in rows]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    return _with_both(pairs, sets, "sketch", "n_shingles").mapInArrow(close, "a long, b long")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, by counting common shingles.
+
+    Whole sets are large, so only those of pairs with close sketches are read.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,8 +235,10 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = (sets.select(F.col("shingles").alias(k), F.col("members").alias(f"_{k}")) for k in ("a", "b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "_a", "_b").mapInArrow(similar, "a long, b long")
+    close = checkpoint(close_pairs(pairs, sets, percent))
+    named = close.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
+    members = checkpoint(read_sets(documents, sets.join(named, "shingles").select("doc_id"), width))
+    return _with_both(close, members, "members").mapInArrow(similar, "a long, b long")
 
 
 def read_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -209,6 +251,9 @@ def read_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 own = [sets.value[a:b].tobytes() for a, b in zip(sets.first[:-1], sets.first[1:])]
                 yield pa.RecordBatch.from_arrays([_long(sets.names()), pa.array(own, pa.binary())], ["shingles", "members"])
 
+    wanted = checkpoint(wanted)
+    if joins.fits_broadcast(documents.sparkSession, wanted.count(), 16):
+        wanted = F.broadcast(wanted)  # otherwise all texts would be shuffled
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
     return texts.mapInArrow(members, "shingles long, members binary")
 
@@ -227,7 +272,7 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
     described = checkpoint(describe_sets(documents, width))
     sets = checkpoint(
         described.where("n_shingles > 0").groupBy("shingles").agg(
-            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_PARITY)]
+            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_PARITY, "sketch")]
         )
     )
     keys = index_sets(documents, width, percent).repartition("key")
@@ -237,18 +282,17 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
     maybe = _may_be_similar(percent)
     # Neighbours in a random order of each bucket: as many pairs as rows, yet they join most groups of copies.
     order = Window.partitionBy("key").orderBy(F.xxhash64("key", "shingles"))
-    met = buckets.join(sets, "shingles").withColumn("b", F.struct("shingles", "n_shingles", *_PARITY))
+    met = buckets.join(sets.drop("sketch"), "shingles").withColumn("b", F.struct("shingles", "n_shingles", *_PARITY))
     neighbours = met.withColumn("a", F.lag("b").over(order)).where(F.col("a").isNotNull() & maybe)
     likely = checkpoint(
         neighbours.select(F.least("a.shingles", "b.shingles").alias("a"), F.greatest("a.shingles", "b.shingles").alias("b")).distinct()
     )
     in_buckets = checkpoint(buckets.select("shingles").distinct())
-    members = checkpoint(read_sets(documents, sets.join(in_buckets, "shingles").select("doc_id"), width))
-    links = checkpoint(verified(likely, members, percent))
+    links = checkpoint(verified(likely, sets, documents, width, percent))
 
     joined = connected_components(links).withColumnRenamed("node", "shingles")
     named = checkpoint(
-        sets.join(in_buckets, "shingles").join(joined, "shingles", "left")
+        sets.drop("sketch").join(in_buckets, "shingles").join(joined, "shingles", "left")
         .withColumn("component", F.coalesce("component", "shingles"))
     )
     # Only buckets that still hold several components matter.
@@ -261,7 +305,7 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
         & (F.col("a.component") != F.col("b.component")) & maybe
     )
     further = x.join(y, apart).select(F.col("a.shingles").alias("a"), F.col("b.shingles").alias("b")).distinct()
-    links = links.unionByName(verified(further, members, percent))
+    links = links.unionByName(verified(further, sets, documents, width, percent))
 
     found = connected_components(links).withColumnRenamed("node", "shingles")
     least = found.join(sets.select("shingles", "doc_id"), "shingles").groupBy("component").agg(F.min("doc_id").alias("_least"))
