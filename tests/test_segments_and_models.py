@@ -128,3 +128,14 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert text[0] == "CustomerID,Recency,Frequency,Monetary,Segment,SegmentColor"
     back = csv_scan(spark, target, seg_plans.EXPORT_SCHEMA).orderBy("CustomerID").collect()
     assert [tuple(r) for r in back] == [(1, 2, 3, 0.1 + 0.2, '7" FRAME, RED', None), (2, 0, 0, 1e-7, "", "blue")]
+
+
+def test_stored_segments_predict_without_a_new_fit(spark, tmp_path):
+    df, path = blobs(spark), str(tmp_path / "model")
+    fitted = {r["CustomerID"]: r["Segment"] for r in seg_plans.fit_and_store(ctx_for(spark, df, ""), path).collect()}
+    predicted = seg_plans.predict(seg_plans.load_model(spark, path), df).collect()
+    assert {r["CustomerID"]: r["Segment"] for r in predicted} == fitted
+    for name in set(fitted.values()):
+        own = [r for r in predicted if r["Segment"] == name]
+        for metric in segments.METRICS:
+            assert own[0][f"centre_{metric}"] == pytest.approx(sum(r[metric] for r in own) / len(own))

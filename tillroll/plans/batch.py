@@ -34,13 +34,10 @@ from tillroll.plans.sql_fragments import (
     not_nan_sql,
 )
 from tillroll.session import new_table_path
-from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, require_columns
+from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, read_table, require_columns
 
-ENRICHED_COLUMNS = [
-    "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-    "CustomerID", "Country", "Total_Price", "Year", "Month", "DayOfWeek", "Season",
-    "Recency", "Frequency", "Monetary", "R", "F", "M", "RFM_Score",
-]
+# What the job adds to the columns of the raw lines, all of which are kept.
+DERIVED_COLUMNS = ["Total_Price", "Year", "Month", "DayOfWeek", "Season"]
 SCORE_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "R", "F", "M", "RFM_Score"]
 
 
@@ -102,7 +99,7 @@ def prepare_batch(raw: DataFrame) -> BatchJob:
         lines, customers.select(*SCORE_COLUMNS), "CustomerID", "inner", table_rows=n, row_bytes=64, hot=hot
     )
     customers = customers.select(*SCORE_COLUMNS)
-    return BatchJob(lines, customers, n, enriched.select(*ENRICHED_COLUMNS), cleaned.unparseable)
+    return BatchJob(lines, customers, n, enriched.select(*raw.columns, *DERIVED_COLUMNS, *SCORE_COLUMNS[1:]), cleaned.unparseable)
 
 
 def write_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -138,6 +135,11 @@ def batch_enriched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_batch_job(invoice_lines(spark, source_dir)).enriched
 
 
+def shop_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The batch job over the shops' export, whose further columns are cleaned and kept."""
+    return run_batch_job(read_table(spark, source_dir, "shop_lines")).enriched
+
+
 def batch_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch customer table."""
     return score_customers(batch_lines(invoice_lines(spark, source_dir)))

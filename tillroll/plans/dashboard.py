@@ -33,10 +33,9 @@ from tillroll.plans.batch import write_table
 from tillroll.plans.sql_fragments import cleaned_lines_sql, median_sql, money_sum_sql
 from tillroll.sources.tables import invoice_lines, require_columns
 
-LINE_COLUMNS = [
-    "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-    "CustomerID", "Country", "Total_Price", "Year", "Month", "DayOfWeek", "Season",
-    "ProductCategory", "CustomerSegment", "PurchaseFrequency",
+# What the cleaning adds to the columns of the raw lines, all of which are kept.
+DERIVED_COLUMNS = [
+    "Total_Price", "Year", "Month", "DayOfWeek", "Season", "ProductCategory", "CustomerSegment", "PurchaseFrequency",
 ]
 
 
@@ -101,7 +100,7 @@ def clean_dashboard(raw: DataFrame) -> DashboardCleaning:
     lines = joins.attach(
         repairs.withColumn("UnitPrice", F.col("_repaired_price")),
         tiers, "CustomerID", "left", table_rows=n_customers, row_bytes=40, hot=hot,
-    ).select(*LINE_COLUMNS)
+    ).select(*raw.columns, *DERIVED_COLUMNS)
     return DashboardCleaning(lines, customers, n_customers, fences, sales, products, repairs)
 
 

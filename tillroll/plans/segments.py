@@ -21,7 +21,7 @@ from tillroll.operators import joins, segments, stats
 from tillroll.operators.joins import attach_scalars
 from tillroll.plans import batch, dashboard, reports
 from tillroll.plans.batch import write_table
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, new_table_path
 from tillroll.sources.tables import invoice_lines, read_table
 
 Z = ["Recency_z", "Frequency_z", "Monetary_z"]
@@ -100,10 +100,15 @@ def failed_range_column():
     return F.concat_ws("; ", *parts)
 
 
-def predict_points(ctx: SegmentContext, points: DataFrame, root: str | None = None) -> DataFrame:
-    """Segment of each valid point; invalid points go to a rejected-points table."""
+def report_rejected_points(points: DataFrame, root: str | None = None) -> None:
+    """Write the points outside the form's ranges as a table that names the failed ranges."""
     bad = points.where(~F.coalesce(valid_point_condition(), F.lit(False)))
     write_table(bad.withColumn("failed_range", failed_range_column()), "rejected_rfm_points", root)
+
+
+def predict_points(ctx: SegmentContext, points: DataFrame, root: str | None = None) -> DataFrame:
+    """Segment of each valid point; invalid points go to a rejected-points table."""
+    report_rejected_points(points, root)
     good = points.where(valid_point_condition())
     z = good.withColumns(segments.zscore_columns(ctx.zstats))
     out = z.withColumn("segment_id", segments.nearest_centre(Z, ctx.centres))
@@ -266,29 +271,84 @@ def cluster_summary(assigned: DataFrame, coords: list[str], centres: dict, count
     )
 
 
-def dashboard_segments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """K-means segments of customers, named by their centres; the centres and
-    z-score statistics are stored for prediction."""
-    ctx = segment_context(spark, source_dir)
-    fit = fit_customer_kmeans(ctx)
-    names = segments.rank_names(fit.centres)
-    model_rows = [
-        ("centre", int(i), names.get(i), *map(float, c)) for i, c in sorted(fit.centres.items())
-    ] + [("zstats_mean", None, m, ctx.zstats.means[m], None, None) for m in segments.METRICS] + [
-        ("zstats_std", None, m, ctx.zstats.stds[m], None, None) for m in segments.METRICS
+@dataclass
+class SegmentModel:
+    """Fitted centres in z units with their names, and the statistics behind the z-scores."""
+
+    centres: dict
+    names: dict
+    zstats: segments.ZStats
+
+
+def store_model(spark: SparkSession, model: SegmentModel, path: str) -> None:
+    """Write the model as a table with one row per segment and metric."""
+    rows = [
+        (i, model.names[i], metric, float(z), float(model.zstats.means[metric]), float(model.zstats.stds[metric]))
+        for i, centre in model.centres.items()
+        for metric, z in zip(segments.METRICS, centre)
     ]
-    write_table(
-        spark.createDataFrame(
-            model_rows, "kind string, cluster int, name string, Recency_z double, Frequency_z double, Monetary_z double"
-        ),
-        "segment_model", root,
+    schema = "cluster int, Segment string, metric string, centre_z double, mean double, deviation double"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> SegmentModel:
+    rows = {(r["cluster"], r["metric"]): r for r in spark.read.parquet(path).collect()}
+    names = {i: r["Segment"] for (i, _), r in rows.items()}
+    by_metric = {metric: r for (_, metric), r in rows.items()}
+    return SegmentModel(
+        {i: tuple(rows[i, m]["centre_z"] for m in segments.METRICS) for i in sorted(names)},
+        names,
+        segments.ZStats({m: r["mean"] for m, r in by_metric.items()}, {m: r["deviation"] for m, r in by_metric.items()}),
     )
-    out = fit.assigned.withColumn("Segment", segments.name_column(F.col("cluster"), names))
+
+
+def predict(model: SegmentModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the nearest ``Segment`` and its centre in original units."""
+    z = rows.withColumns(segments.zscore_columns(model.zstats)).withColumn("_cluster", segments.nearest_centre(Z, model.centres))
+
+    def centre(k: int, metric: str):
+        value = {i: c[k] * model.zstats.stds[metric] + model.zstats.means[metric] for i, c in model.centres.items()}
+        return F.coalesce(*[F.when(F.col("_cluster") == i, F.lit(v)) for i, v in value.items()])
+
+    return z.withColumn("Segment", segments.name_column(F.col("_cluster"), model.names)).withColumns(
+        {f"centre_{m}": centre(k, m) for k, m in enumerate(segments.METRICS)}
+    ).drop("_cluster", *Z)
+
+
+def fit_and_store(ctx: SegmentContext, path: str) -> DataFrame:
+    """Fit the customers' segments, store the model at ``path`` and return the named customers."""
+    fit = fit_customer_kmeans(ctx)
+    names = segments.rank_names(fit.centres)
+    store_model(ctx.rfm.sparkSession, SegmentModel(fit.centres, names, ctx.zstats), path)
+    return fit.assigned.withColumn("Segment", segments.name_column(F.col("cluster"), names))
+
+
+def dashboard_segments(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """K-means segments of customers, named by their centres; ``load_model`` reads the stored model."""
+    out = fit_and_store(segment_context(spark, source_dir), model_path or new_table_path(spark, "segment_model"))
     return out.withColumn("SegmentColor", segments.color_column(F.col("Segment"))).select(
         "CustomerID", "Recency", "Frequency", "Monetary", "Segment", "SegmentColor"
     )
 
 
+def predict_with_fitted_segments(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Segment of every customer and every valid point by the stored model; other points are reported."""
+    ctx = segment_context(spark, source_dir)
+    path = model_path or new_table_path(spark, "segment_model")
+    fit_and_store(ctx, path)
+    points = read_table(spark, source_dir, "rfm_points")
+    report_rejected_points(points)
+
+    def rows(kind: str, key: str, table: DataFrame) -> DataFrame:
+        return table.select(
+            F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("id"),
+            F.col("Recency").cast("bigint"), F.col("Frequency").cast("bigint"), F.col("Monetary").cast("double"),
+        )
+
+    valid = points.where(valid_point_condition())
+    return predict(load_model(spark, path), rows("customer", "CustomerID", ctx.rfm).unionByName(rows("point", "point_id", valid)))
+
+
 def customer_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = segment_context(spark, source_dir)
     fit = fit_customer_kmeans(ctx)
@@ -348,7 +408,6 @@ EXPORT_SCHEMA = (
 
 def segment_export_csv(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Export the assigned customers as one CSV with a header; return the file read back."""
-    from tillroll.session import new_table_path
     from tillroll.sources.csv_io import csv_scan, write_single_csv
 
     _, assigned = assigned_customers(spark, source_dir)
