@@ -1,8 +1,9 @@
 """Lines that repeat an earlier line, exactly or within one edit.
 
-A deletion neighbourhood finds them without comparing pairs.  Each line is
-keyed with one of its four blocks deleted; lines that share such a key can
-differ inside that block only.  For these, every variant of the block with one
+Equal lines of any length share a hash.  Near repeats are sought among longer
+lines, by a deletion neighbourhood that compares no pairs.  Each line is keyed
+with one of its four blocks deleted; lines that share such a key can differ
+inside that block only.  For these, every variant of the block with one
 character deleted becomes a key: a line one character longer gives the shorter
 one, and lines with one changed character give the same variant at the same
 place.  The smallest position under a key is the earliest such line.
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint
 from tillroll.sources.tables import read_table
 
-# Shorter lines, such as list marks and headings, repeat by nature and stay.
-MIN_LINE_CHARS = 30
+# In shorter lines one edit can change the meaning, so only equal ones repeat each other.
+MIN_NEAR_CHARS = 30
 BLOCKS = 4
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -28,14 +29,20 @@ def with_row(documents: DataFrame) -> DataFrame:
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
-    """``at`` (document, then line number), ``line`` and a ``name`` for each line long enough."""
+    """``at`` (document, then line number), ``line`` and a ``name`` for each line that isn't blank."""
     lines = documents.select("doc_id", "_row", F.posexplode_outer(F.split("text", "\n")).alias("n", "line"))
     at = F.struct("doc_id", F.col("_row").alias("row"), "n").alias("at")
     return lines.select(at, F.btrim("line", F.lit(WHITE_SPACE)).alias("line")).where(
-        F.length("line") >= MIN_LINE_CHARS
+        F.col("line") != ""
     ).withColumn("name", F.xxhash64("line"))
 
 
+def _written(text: str) -> Column:
+    """Numbers of the lines that aren't blank, none for a null text."""
+    numbers = F.transform(F.split(text, "\n"), lambda line, n: F.when(F.btrim(line, F.lit(WHITE_SPACE)) != "", n))
+    return F.coalesce(F.array_compact(numbers), F.array().cast("array<int>"))
+
+
 def _blocks(line: Column) -> list[tuple[Column, Column, int]]:
     """The line's blocks: a hash of the rest of the line, the block itself, and its extra characters.
 
@@ -103,15 +110,16 @@ def _near_earlier(lines: DataFrame, first: DataFrame, shared: DataFrame) -> Data
 
 
 def first_lines(documents: DataFrame) -> DataFrame:
-    """``_row`` and ``_kept``: numbers of the long lines that no earlier line equals or nearly equals.
+    """``_row`` and ``_kept``: numbers of the lines that no earlier line equals or nearly equals.
 
     Earlier means a smaller ``doc_id``, then a smaller line number; nearly equal
-    means one character inserted, deleted or changed.  ``documents`` has passed
+    means one character inserted, deleted or changed in lines of at least
+    ``MIN_NEAR_CHARS``.  Blank lines are left out.  ``documents`` has passed
     ``with_row``.
     """
     lines = numbered_lines(documents)
     first = checkpoint(lines.groupBy("name").agg(F.min("at").alias("first")))
-    rests = _rests(lines)
+    rests = _rests(lines.where(F.length("line") >= MIN_NEAR_CHARS))
     shared = checkpoint(
         rests.groupBy("rest").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("rest")
     )
@@ -126,12 +134,10 @@ def first_lines(documents: DataFrame) -> DataFrame:
 def line_report(documents: DataFrame) -> DataFrame:
     """Per document: its lines, and the numbers (from 0) of those removed.  A null text has no lines."""
     rows = with_row(documents.select("doc_id", "text"))
-    lines = F.transform(F.split("text", "\n"), lambda line, n: F.when(F.length(F.btrim(line, F.lit(WHITE_SPACE))) >= MIN_LINE_CHARS, n))
     counted = rows.select(
-        "doc_id", "_row", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"), F.array_compact(lines).alias("_long"),
+        "doc_id", "_row", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"), _written("text").alias("_written"),
     )
-    none = F.array().cast("array<int>")
-    removed = F.array_except(F.coalesce("_long", none), F.coalesce("_kept", none))
+    removed = F.array_except("_written", F.coalesce("_kept", F.array().cast("array<int>")))
     return counted.join(first_lines(rows), "_row", "left").select(
         "doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")
     )
@@ -146,12 +152,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     none = F.array().cast("array<int>")
     # The line numbers make equal lines of one text distinct, so sets of them can be subtracted.
     numbered = F.transform(F.split("text", "\n"), lambda line, n: F.concat(n, F.lit(":"), line))
-    long = F.array_compact(
-        F.transform(F.split("text", "\n"), lambda line, n: F.when(F.length(F.btrim(line, F.lit(WHITE_SPACE))) >= MIN_LINE_CHARS, n))
-    )
     judged = (
         rows.join(first_lines(rows), "_row", "left")
-        .withColumns({"_lines": numbered, "_removed": F.array_except(F.coalesce(long, none), F.coalesce("_kept", none))})
+        .withColumns({"_lines": numbered, "_removed": F.array_except(_written("text"), F.coalesce("_kept", none))})
     )
     left = F.array_except("_lines", F.transform("_removed", lambda n: F.get("_lines", n)))
     text = F.array_join(F.transform(left, lambda line: F.substring(line, F.instr(line, ":") + 1, F.length(line))), "\n")
