@@ -11,6 +11,7 @@ always stay.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,14 +36,33 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?<!\+[0-9]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\w-])")
 _NATIONAL_ID = re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 
-# Titles that stand before a person's name.
-TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora"]
+# Titles that stand before a person's name, in several languages; the long ones also in lower case.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Madame", "Monsieur", "Sr", "Sra", "Señor", "Señora"]
 # Common given names.
 GIVEN_NAMES = frozenset(
-    "Ana Anna Carlos Claire David Emma Hans James Jean John Juan Julia Karl Laura Luis Maria Marie Mary Michael "
-    "Paul Peter Pierre Robert Sarah Sofia Thomas William".split()
+    "Alejandro Alice Ana André Andreas Andrew Anna Anne Antoine Antonio Barbara Camille Carlos Carmen Catherine Charles "
+    "Chloé Christine Christopher Claire Daniel David Diego Élise Elizabeth Émile Emily Emma Fernando François Françoise "
+    "Friedrich George Günter Hans Heinrich Hélène Henri Ingrid Isabel Jacques James Javier Jean Jennifer Jérôme Jessica "
+    "Joachim Johann John Jorge José Joseph Juan Julia Jürgen Karl Katharina Klaus Laura Linda Lucía Luis Manuel Margaret "
+    "Maria María Marie Mary Matthew Michael Michel Miguel Monika Nicolas Patricia Paul Pedro Peter Petra Philippe Pierre "
+    "Rafael Rebecca Richard Robert Sabine Sarah Sébastien Sofia Sofía Sophie Stefan Susan Teresa Thérèse Thomas Ursula "
+    "Uwe Véronique William Wolfgang".casefold().split()
 )
-_NAME = re.compile(r"\b(?:" + "|".join(TITLES) + r")\.?\x20([A-Z][a-z]+)(?:\x20[A-Z][a-z]+)?")
+# Capitalised words that follow a cue but name no person: forms of address, days and months.
+NOT_NAMES = frozenset(
+    "All Colleagues Customer Customers Friend Friends Madam Sir Sirs Team The "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "January February March April May June July August September October November December".casefold().split()
+)
+_UPPER = "[" + "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and c.isupper()) + "]"
+# Accents may be characters of their own.
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036F])"
+_TITLE = r"(?:" + "|".join([*TITLES, *(t.lower() for t in TITLES if len(t) > 4)]) + r")(?!\w)\.?"
+_PART = rf"(?:{_TITLE}|(?:{_UPPER}\.)+|{_UPPER}{_LETTER}*(?:['’-]{_LETTER}+)*)"
+_PARTICLES = r"(?:(?:da|de|del|della|der|di|du|la|las|los|van|von|zu)[\x20\xA0])*"
+_CAPITALISED = re.compile(rf"(?<![\w'’-]){_PART}(?:[\x20\xA0]{_PARTICLES}{_PART})*(?!\w)")
+_ANNOUNCED = re.compile(r"([^\W\d_]+)(?:\x20(?:is|by))?[,:]?\s+\Z")
+_IS_TITLE = re.compile(_TITLE + r"\Z")
 # Words that announce each kind when they stand shortly before it.
 CUES = {
     "email": "email mail contact write kontakt correo",
@@ -51,7 +71,7 @@ CUES = {
     "phone": "phone tel call fax mobile telefon appelez",
     "local_phone": "phone tel call fax mobile",
     "national_id": "ssn social security id",
-    "name": "dear name from signed regards",
+    "name": "dear name from signed regards contact kontakt liebe lieber querido querida cher chère",
 }
 _CUES = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _WORD = re.compile(r"[^\W\d_]+")
@@ -94,9 +114,31 @@ def strict_spans(text: str) -> list[spans.Span]:
     return found
 
 
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of capitalised words from a title or given name on, or whole after a word that announces a name."""
+    for run in _CAPITALISED.finditer(text):
+        words = [(m.start(), m[0]) for m in re.finditer(r"[^\x20\xA0]+", run[0])]
+        named = [not _IS_TITLE.match(word) and word.casefold() not in NOT_NAMES for _, word in words]
+        before = _ANNOUNCED.search(text, max(0, run.start() - CONTEXT_CHARS), run.start())
+        if before and before[1].lower() in _CUES["name"]:
+            first = 0
+        else:
+            first = next((k for k, (_, word) in enumerate(words) if _IS_TITLE.match(word) or _is_given(word)), len(words))
+            # The capitalised cue may itself open the run, as in "Dear Priya".
+            cue = next((k + 1 for k, (_, word) in enumerate(words[:first]) if word.lower() in _CUES["name"]), first)
+            first = min(first, cue)
+        if any(named[first:]):
+            yield run.start() + words[first][0], run.end()
+
+
+def _is_given(word: str) -> bool:
+    """Whether the word, or a part of it as in Jean-Pierre, is a common given name."""
+    return not GIVEN_NAMES.isdisjoint(unicodedata.normalize("NFC", word).casefold().split("-"))
+
+
 def loose_spans(text: str, taken: list[spans.Span]) -> list[spans.Span]:
     """Further candidates that overlap no strict span."""
-    found = [("name", *m.span()) for m in _NAME.finditer(text)]
+    found = [("name", *span) for span in _names(text)]
     if _DIGIT.search(text):
         found += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
         found += [("national_id", *m.span()) for m in _NATIONAL_ID.finditer(text)]
@@ -115,15 +157,17 @@ def vote(text: str, span: spans.Span) -> Votes:
     kind, start, end = span
     own = text[start:end]
     digits = _digits(own)
+    words = own.replace("\xa0", " ").split(" ") if kind == "name" else []
+    titled = bool(words and _IS_TITLE.match(words[0]))
     if kind in BASE_KINDS:
         shape = 1
     elif kind == "name":
-        shape = 1 if " " in own.split(" ", 1)[1] else 0
+        shape = 1 if len(words) - titled > 1 else 0
     else:
         shape = -1 if len(set(digits)) < 3 else 1
     gazetteer = 0
     if kind == "name":
-        gazetteer = 1 if not GIVEN_NAMES.isdisjoint(own.split()) else 0
+        gazetteer = 1 if titled or any(map(_is_given, words)) else 0
     elif kind == "card":
         gazetteer = 1 if digits[0] in "3456" else -1  # the first digits that card issuers use
     elif kind == "ip":
@@ -131,7 +175,7 @@ def vote(text: str, span: spans.Span) -> Votes:
     elif kind == "national_id":
         gazetteer = -1 if digits[:3] in ("000", "666") or digits[0] == "9" else 1  # prefixes never issued
     before = _WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())
-    return Votes(shape, gazetteer, 1 if not _CUES[kind].isdisjoint(before) else 0)
+    return Votes(shape, gazetteer, 1 if titled or not _CUES[kind].isdisjoint(before) else 0)
 
 
 def _features(kind: str, votes: Votes) -> np.ndarray:
