@@ -119,13 +119,14 @@ def first_lines(documents: DataFrame) -> DataFrame:
     """
     lines = numbered_lines(documents)
     first = checkpoint(lines.groupBy("name").agg(F.min("at").alias("first")))
-    rests = _rests(lines.where(F.length("line") >= MIN_NEAR_CHARS))
+    long = lines.where(F.length("line") >= MIN_NEAR_CHARS)
+    rests = _rests(long)
     shared = checkpoint(
         rests.groupBy("rest").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("rest")
     )
     # Only lines that share a block's rest are read again.
     suspects = rests.join(shared, "rest", "left_semi").select("name").distinct()
-    near = _near_earlier(lines, checkpoint(first.join(suspects, "name", "left_semi")), shared)
+    near = _near_earlier(long, checkpoint(first.join(suspects, "name", "left_semi")), shared)
     return first.join(near, "name", "left_anti").groupBy(F.col("first.row").alias("_row")).agg(
         F.sort_array(F.collect_list("first.n")).alias("_kept")
     )
@@ -146,7 +147,8 @@ def line_report(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines, columns unchanged; ``n_chars`` follows the text.
 
-    A document that loses lines and keeps no word is a copy and is dropped.
+    A document that loses lines and keeps none that is new, however short, is a
+    copy and is dropped.
     """
     rows = with_row(documents)
     none = F.array().cast("array<int>")
