@@ -66,9 +66,10 @@ WHERE {COMPLETE_SQL}
 """
 
 
-def cleaned_lines_sql(profile: str) -> str:
+def cleaned_lines_sql(profile: str, sales_only: bool = True) -> str:
     """Lines after dedup, completeness, casts, date parsing, totals, calendar
-    parts, the sale filter and text cleaning of ``profile``."""
+    parts, the sale filter and text cleaning of ``profile``.  Without
+    ``sales_only``, priced lines of any quantity stay."""
     dow = "dayofweek(InvoiceDate) + 1" if profile == "batch" else "isodow(InvoiceDate) - 1"
     return f"""
 SELECT
@@ -86,7 +87,7 @@ FROM (
   FROM ({TYPED_LINES_SQL}) t
   WHERE InvoiceDate IS NOT NULL
 ) x
-WHERE Quantity > 0 AND UnitPrice > 0
+WHERE {"Quantity > 0 AND " if sales_only else ""}UnitPrice > 0
 """
 
 
