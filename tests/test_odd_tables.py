@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import batch, cleaning_steps, dashboard, reports, retention, uploads
+from tillroll.plans import batch, cleaning_steps, cross_selling, dashboard, reports, retention, uploads
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,7 @@ def same_rows(got, ref):
         (cleaning_steps.customer_invoice_counts, cleaning_steps.CUSTOMER_INVOICE_COUNTS_SQL),
         (reports.top_products, reports.TOP_PRODUCTS_SQL),
         (retention.matched_cancellations, retention.MATCHED_CANCELLATIONS_SQL),
+        (cross_selling.cross_sell_products, cross_selling.CROSS_SELL_PRODUCTS_SQL),
     ],
 )
 def test_odd_tables_match_duckdb_statements(spark, odd_dir, odd_duck, query, sql):
