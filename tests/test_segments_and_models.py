@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import models, segments
+from tillroll.operators import boosting, models, segments
+from tillroll.plans import models as model_plans
 from tillroll.plans import segments as seg_plans
 from tillroll.sources.csv_io import csv_scan, write_single_csv
 
@@ -113,12 +114,38 @@ def test_sample_size_and_empty_input(spark):
 def test_boosted_trees_three_classes(spark):
     rnd = random.Random(2)
     rows = [(float(k), rnd.random() + k, rnd.random()) for k in (0, 1, 2) for _ in range(30)]
-    df = models.assemble(spark.createDataFrame(rows, "label double, a double, b double"), ["a", "b"])
-    pred = models.boosted_trees(df, 3, rounds=5).transform(df)
+    df = spark.createDataFrame(rows, "label double, a double, b double")
+    pred = boosting.fit_boosted_trees(df, ["a", "b"], rounds=5).predict(df)
     acc, _ = models.classification_scores(pred)
     assert acc > 0.9
 
 
+def test_every_model_is_compared_on_one_sample(spark):
+    rnd = random.Random(9)
+    rows = []
+    for _ in range(400):
+        recency, frequency = rnd.randrange(300), rnd.randrange(1, 40)
+        score = f"{1 + (recency > 150)}{1 + (frequency > 20)}1"
+        rows.append((recency, frequency, 10.0 * frequency - recency, rnd.random() * 50, rnd.randrange(1, 12), score))
+    lines = spark.createDataFrame(rows, "Recency long, Frequency long, Monetary double, Total_Price double, Quantity long, RFM_Score string")
+    got = {(r.model, r.metric): r.value for r in model_plans.compare_models(spark, lines, boosting_rounds=2).collect()}
+    assert set(got) == {
+        ("bisecting_kmeans", "silhouette"), ("kmeans_alt", "silhouette"), ("kmeans", "silhouette"), ("linear_regression", "r2"),
+        ("linear_regression", "mse"), ("logistic_regression", "f1"), ("logistic_regression", "accuracy"), ("random_forest", "accuracy"),
+        ("boosted_trees", "accuracy"),
+    }
+    assert got["linear_regression", "r2"] == pytest.approx(1) and got["linear_regression", "mse"] == pytest.approx(0, abs=1e-6)
+    assert all(value > 0.9 for (_, metric), value in got.items() if metric in ("accuracy", "f1"))
+
+
+def test_predictions_map_back_to_scores(spark):
+    index = models.label_index(spark.createDataFrame([("111",), ("444",), ("444",)], "RFM_Score string"))
+    pred = spark.createDataFrame([("444", 0.0, 0.0), ("111", 1.0, 0.0), ("444", 0.0, 0.0)], "RFM_Score string, label double, prediction double")
+    assert {r.predicted_score for r in model_plans.predicted_scores(pred, index).collect()} == {"444"}
+    row = model_plans.classifier_row(spark, pred, index).first()
+    assert (row.accuracy, row.classes, row.rows) == (pytest.approx(2 / 3), 2, 3)
+
+
 def test_csv_export_round_trip(spark, tmp_path):
     rows = [(1, 2, 3, 0.1 + 0.2, '7" FRAME, RED', None), (2, 0, 0, 1e-7, "", "blue")]
     df = spark.createDataFrame(rows, seg_plans.EXPORT_SCHEMA)
