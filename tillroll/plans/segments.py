@@ -17,7 +17,7 @@ from pyspark.sql import Window
 
 from tillroll.functions import formatting
 from tillroll.functions.calendar import year_month
-from tillroll.operators import joins, segments, stats
+from tillroll.operators import cluster_counts, joins, segments, stats
 from tillroll.operators.joins import attach_scalars
 from tillroll.plans import batch, dashboard, reports
 from tillroll.plans.batch import write_table
@@ -355,6 +355,16 @@ def customer_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     return cluster_summary(fit.assigned, Z, fit.centres, "customers")
 
 
+def segment_count_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality scores of two to eight customer segments, to choose how many to use."""
+    ctx = segment_context(spark, source_dir)
+    points = checkpoint(segments.add_zscores(ctx.rfm, ctx.zstats).select(*Z))
+    return spark.createDataFrame(
+        cluster_counts.compare_counts(points, Z, range(2, 9)),
+        "k int, customers bigint, cost double, silhouette double, calinski_harabasz double, davies_bouldin double",
+    )
+
+
 def kmeans_from_given_centres(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = segment_context(spark, source_dir)
     points = segments.add_zscores(ctx.rfm, ctx.zstats)
