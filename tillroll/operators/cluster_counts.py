@@ -12,26 +12,46 @@ from math import dist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.segments import mllib_kmeans_centres, nearest_centre, squared_distance
+from tillroll.operators.segments import mllib_kmeans_centres
 
 Centres = dict[int, tuple]
 
 
-def _own_distance(coords: list[str], centres: Centres, cluster: Column) -> Column:
-    """Squared distance to the centre of the given cluster."""
-    return F.element_at(F.array(*[squared_distance(coords, centres[i]) for i in sorted(centres)]), (cluster + 1).cast("int"))
+def _once(value: Column) -> Column:
+    """A column computed once per row, however often later columns read its fields."""
+    return F.explode(F.array(value))
 
 
-def _by_cluster(points: DataFrame, coords: list[str], fits: dict[int, Centres], moved: dict[int, Column] | None = None) -> DataFrame:
+def _table(centres: Centres, coords: list[str]) -> Column:
+    """Centres as one constant, so that every iteration runs the same compiled code."""
+    rows = [F.struct(F.lit(i).alias("cluster"), *[F.lit(float(v)).alias(c) for c, v in zip(coords, centres[i])]) for i in sorted(centres)]
+    return F.array(*rows)
+
+
+def _nearest(coords: list[str], centres: Column) -> Column:
+    """Squared distance ``d`` and number of the nearest centre; ties go to the lowest number."""
+
+    def away(centre: Column) -> Column:
+        d = sum(((F.col(c) - centre[c]) * (F.col(c) - centre[c]) for c in coords[1:]), (F.col(coords[0]) - centre[coords[0]]) ** 2)
+        return F.struct(d.alias("d"), centre["cluster"].alias("cluster"))
+
+    return F.array_min(F.transform(centres, away))
+
+
+def _by_cluster(points: DataFrame, coords: list[str], fits: dict[int, Centres], previous: dict[int, Centres] | None = None) -> DataFrame:
     """A row per point and number of clusters: ``k``, ``cluster``, the squared distance ``d`` and whether it ``moved``."""
-    rows = []
-    for k, centres in fits.items():
-        cluster = nearest_centre(coords, centres)
-        changed = moved[k] if moved else F.lit(False)
-        rows.append(F.struct(
-            F.lit(k).alias("k"), cluster.alias("cluster"), _own_distance(coords, centres, cluster).alias("d"), changed.alias("moved")
-        ))
-    return points.select(*coords, F.explode(F.array(*rows)).alias("_in")).select(*coords, "_in.*")
+    before = previous or fits
+    tables = [
+        F.struct(F.lit(k).alias("k"), _table(fits[k], coords).alias("now"), _table(before[k], coords).alias("before")) for k in fits
+    ]
+    return (
+        points.select(*coords, F.explode(F.array(*tables)).alias("_fit"))
+        .select(*coords, "_fit", _once(_nearest(coords, F.col("_fit.now"))).alias("_own"))
+        .select(
+            *coords, "_fit.k", "_own.cluster", "_own.d",
+            (F.col("_own.cluster") != _nearest(coords, F.col("_fit.before"))["cluster"]).alias("moved"),
+        )
+    )
 
 
 def fit_all(points: DataFrame, coords: list[str], starts: dict[int, Centres], max_iter: int = 300) -> dict[int, Centres]:
@@ -39,15 +59,13 @@ def fit_all(points: DataFrame, coords: list[str], starts: dict[int, Centres], ma
 
     A cluster left without points starts again at the point farthest from its centre.
     """
-    fits, previous, open_counts = dict(starts), {}, set(starts)
+    fits, previous, moving = dict(starts), {}, set(starts)
     for _ in range(max_iter):
-        if not open_counts:
+        if not moving:
             break
-        now = {k: fits[k] for k in sorted(open_counts)}
-        moved = {k: nearest_centre(coords, c) != nearest_centre(coords, previous[k]) if k in previous else F.lit(True) for k, c in now.items()}
-        found = _by_cluster(points, coords, now, moved).groupBy("k", "cluster").agg(
-            F.max(F.col("moved").cast("int")).alias("moved"), *[F.avg(c).alias(c) for c in coords],
-            F.max(F.struct("d", *coords)).alias("far"),
+        now = {k: fits[k] for k in sorted(moving)}
+        found = _by_cluster(points, coords, now, {k: previous.get(k, c) for k, c in now.items()}).groupBy("k", "cluster").agg(
+            F.max("moved").alias("moved"), *[F.avg(c).alias(c) for c in coords], F.max(F.struct("d", *coords)).alias("far"),
         ).collect()
         for k, centres in now.items():
             own = [r for r in found if r["k"] == k]
@@ -55,9 +73,9 @@ def fit_all(points: DataFrame, coords: list[str], starts: dict[int, Centres], ma
             farthest = sorted((tuple(r["far"]) for r in own), reverse=True)
             empty = [i for i in centres if i not in means]
             fits[k] = means | {i: point[1:] for i, point in zip(empty, farthest)}
+            if k in previous and not empty and not any(r["moved"] for r in own):
+                moving.discard(k)
             previous[k] = centres
-            if not empty and not any(r["moved"] for r in own):
-                open_counts.discard(k)
     return fits
 
 
@@ -75,18 +93,30 @@ def score_all(points: DataFrame, coords: list[str], fits: dict[int, Centres]) ->
     clusters = {k: sorted((r for r in found if r["k"] == k), key=lambda r: r["cluster"]) for k in fits}
     means = {k: [tuple(r[c] for c in coords) for r in rows] for k, rows in clusters.items()}
 
-    def silhouette(k: int) -> Column:
-        own = nearest_centre(coords, fits[k])
-        to = [
-            square + F.lit(r["square"]) - 2 * sum((F.col(c) * F.lit(r[c]) for c in coords), F.lit(0.0)) for r in clusters[k]
-        ]
-        place = sum((F.when(own == r["cluster"], i).otherwise(0) for i, r in enumerate(clusters[k])), F.lit(0))
-        n = F.element_at(F.array(*[F.lit(r["n"]) for r in clusters[k]]), place + 1)
-        inside = F.greatest(F.element_at(F.array(*to), place + 1) * n / F.greatest(n - 1, F.lit(1)), F.lit(0.0))
-        outside = F.array_min(F.filter(F.array(*to), lambda _, i: i != place))
-        return F.when((n > 1) & (F.greatest(inside, outside) > 0), (outside - inside) / F.greatest(inside, outside)).otherwise(0.0)
-
-    mean = points.agg(*[F.avg(silhouette(k)).alias(f"k{k}") for k in fits]).first()
+    sums = [
+        F.struct(F.lit(k).alias("k"), F.array(*[
+            F.struct(*[F.lit(r[c]).alias(c) for c in ("cluster", "n", "square", *coords)]) for r in rows
+        ]).alias("clusters"))
+        for k, rows in clusters.items()
+    ]
+    own = F.col("cluster")
+
+    def away(c: Column) -> Column:
+        """Mean squared distance to a cluster's points, leaving out the point itself."""
+        d = square + c["square"] - 2 * sum((F.col(x) * c[x] for x in coords), F.lit(0.0))
+        return F.greatest(F.when(c["cluster"] == own, d * c["n"] / F.greatest(c["n"] - 1, F.lit(1))).otherwise(d), F.lit(0.0))
+
+    inside = F.transform(F.filter("clusters", lambda c: c["cluster"] == own), lambda c: F.struct(away(c).alias("d"), c["n"].alias("n")))[0]
+    outside = F.array_min(F.transform(F.filter("clusters", lambda c: c["cluster"] != own), away))
+    a, b = F.col("_to.inside.d"), F.col("_to.outside")
+    value = F.when((F.col("_to.inside.n") > 1) & (F.greatest(a, b) > 0), (b - a) / F.greatest(a, b)).otherwise(0.0)
+    mean = {
+        r["k"]: r["silhouette"]
+        for r in _by_cluster(points, coords, fits)
+        .withColumn("clusters", F.filter(F.array(*sums), lambda s: s["k"] == F.col("k"))[0]["clusters"])
+        .select("k", _once(F.struct(inside.alias("inside"), outside.alias("outside"))).alias("_to"))
+        .groupBy("k").agg(F.avg(value).alias("silhouette")).collect()
+    }
     out = []
     for k, rows in clusters.items():
         n, cost = sum(r["n"] for r in rows), sum(r["cost"] for r in rows)
@@ -96,7 +126,7 @@ def score_all(points: DataFrame, coords: list[str], fits: dict[int, Centres]) ->
             max((a["spread"] + b["spread"]) / dist(x, y) for b, y in zip(rows, means[k]) if b is not a)
             for a, x in zip(rows, means[k])
         ]
-        out.append((k, n, cost, mean[f"k{k}"], (between / (k - 1)) / (cost / (n - k)) if cost else None, sum(worst) / k))
+        out.append((k, n, cost, mean[k], (between / (k - 1)) / (cost / (n - k)) if cost else None, sum(worst) / k))
     return out
 
 
