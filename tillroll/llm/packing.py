@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 2_000
 # Word spellings whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -44,26 +44,40 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by hash, in order, with the place and number of their ids in ``ids``."""
+        self.known, self.place, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.array([len(x) for x in found], np.int64)
+        place = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum())))
+        known = np.append(self.known, hashes)
+        order = np.argsort(known)
+        self.known, self.place, self.count = known[order], np.append(self.place, place)[order], np.append(self.count, count)[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and each text's number of ids."""
         words = textscan.scan(texts)
-        _, where, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        raw = words.data.tobytes()
-        spelled = [raw[a:b] for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist())]
+        distinct, where, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in spelled if w not in self.known]
-        for word, got in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, np.uint32)
-        ids = [self.known[w] for w in spelled]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        offsets = np.cumsum(sizes) - sizes
-        each = sizes[which]
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        is_new = at == len(self.known)
+        is_new[~is_new] = self.known[at[~is_new]] != distinct[~is_new]
+        new = np.flatnonzero(is_new)
+        if len(new):
+            raw = words.data.tobytes()
+            spans = zip(words.starts[where[new]].tolist(), words.ends[where[new]].tolist())
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+        row = np.searchsorted(self.known, distinct)[which]
+        each = self.count[row]
         ends = np.cumsum(each)
-        out = flat[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(offsets[which] - ends + each, each)]
+        out = self.ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.place[row] - ends + each, each)]
         before = np.concatenate([[0], ends])
         return out, np.diff(before[words.first])
 
