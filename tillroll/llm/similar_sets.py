@@ -5,7 +5,9 @@ Similar sets differ in few shingles, so by the pigeonhole principle some
 segment holds (almost) the same shingles in both: a key per segment's subset
 finds the pair.  Where segments would hold too few shingles to tell sets
 apart, larger segments with their one-deletion neighbourhoods are indexed
-instead, whichever costs less.  Every candidate is then verified.
+instead, whichever costs less.  A set with more segments than the principle
+asks for leaves out its most frequent keys, mostly common phrases.  Every
+candidate is then verified.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ SIMILARITY_PERCENT = 85
 # Partitions tried for a set whose shingles leave too many segments empty.
 PARTITIONS = 8
 
-_SETS = "doc_id long, n_shingles long, shingles long, parity0 long, parity1 long, parity2 long, parity3 long, sketch binary"
+_SETS = (
+    "doc_id long, n_shingles long, shingles long, parity0 long, parity1 long, parity2 long, parity3 long, "
+    "wide array<long>, spare array<int>, sketch binary"
+)
 _PARITY = [f"parity{k}" for k in range(4)]
+WIDE_BITS = 10  # log2 of the bits in the longer parities
 
 
 class Shingles:
@@ -66,14 +72,14 @@ class Shingles:
         """A hash of each whole set; equal sets have equal names."""
         return textscan.mix(self.totals(textscan.mix(self.value)) ^ self.sizes.astype(np.uint64))
 
-    def parities(self) -> np.ndarray:
-        """256 bits per text: whether an odd number of its shingles fall on each bit.
+    def parities(self, power: int = 8) -> np.ndarray:
+        """2 to the ``power`` bits per text: whether an odd number of its shingles fall on each bit.
 
         Two sets' parities differ in no more bits than the sets in shingles.
         """
-        bit = (self.value >> np.uint64(56)).astype(np.int64)
-        odd = np.bincount(self.owner * 256 + bit, minlength=len(self.sizes) * 256) & 1
-        return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, 4)
+        bit = (self.value >> np.uint64(64 - power)).astype(np.int64)
+        odd = np.bincount((self.owner << power) + bit, minlength=len(self.sizes) << power) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, (1 << power) // 64)
 
     def sketches(self) -> list[bytes]:
         """Parities as above, with at least one bit per shingle, for the second look at a pair."""
@@ -112,6 +118,44 @@ def band_plan(band: int, percent: int) -> tuple[int, int, int]:
     return min(plans)[1]
 
 
+def _bands(sets: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's size band, and the plans of all bands up to the one after the largest."""
+    band = np.floor(np.log(np.maximum(sets.sizes, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
+    return band, np.array([band_plan(int(b), percent) for b in range(int(band.max(initial=0)) + 2)])
+
+
+def _scattered(value: np.ndarray, owner: np.ndarray, salt: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles' hashes in one partition of a band, and the segment that each falls into."""
+    scrambled = textscan.mix(value + salt[owner])
+    return scrambled, ((scrambled >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+
+
+def _salt(band: np.ndarray, attempt: int) -> np.ndarray:
+    return textscan.mix(band.astype(np.uint64) * np.uint64(PARTITIONS) + np.uint64(attempt + 1))
+
+
+def spare_keys(sets: Shingles, percent: int) -> np.ndarray:
+    """How many keys each text can leave out in its even and in its odd band.
+
+    Of ``used`` segments, similar sets share at least ``used - needed + 1``.  If
+    every set leaves out its ``used - needed`` most frequent ones, in one order
+    for all sets, the rarest shared one stays in both.  Sets short of segments
+    and those with deletion neighbourhoods keep all keys.
+    """
+    band, plans = _bands(sets, percent)
+    spare = np.zeros((len(band), 2), np.int32)
+    for up in (0, 1):
+        segments, loose, needed = plans[band + up].T
+        _, segment = _scattered(sets.value, sets.owner, _salt(band + up, 0), segments)
+        first = np.concatenate([np.zeros(1, np.int64), np.cumsum(segments)])
+        taken = np.zeros(first[-1], np.int64)
+        taken[first[sets.owner] + segment] = 1
+        before = np.concatenate([np.zeros(1, np.int64), np.cumsum(taken)])
+        used = before[first[1:]] - before[first[:-1]]
+        spare[np.arange(len(band)), (band + up) & 1] = np.where(loose == 0, np.maximum(used - needed, 0), 0)
+    return spare
+
+
 def segment_keys(sets: Shingles, chosen: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of the ``chosen`` texts, and the text of each key.
 
@@ -119,11 +163,16 @@ def segment_keys(sets: Shingles, chosen: np.ndarray, percent: int) -> tuple[np.n
     similar set may lie.  Empty segments give no key.  Should a set use fewer
     segments than needed, a further partition is added: of two similar sets,
     at least one has enough in the last partition that both are indexed in.
+    The last bit of a key is that of its band's number.
     """
-    band = np.floor(np.log(np.maximum(sets.sizes, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
+    band, plans = _bands(sets, percent)
     keys, texts = [], []
+
+    def add(key: np.ndarray, text: np.ndarray) -> None:
+        keys.append(key & ~np.uint64(1) | ((band[text] + up) & 1).astype(np.uint64))
+        texts.append(text)
+
     for up in (0, 1):
-        plans = np.array([band_plan(int(b), percent) for b in range(int(band.max(initial=0)) + 2)])
         segments, loose, needed = plans[band + up].T
         live = chosen & (sets.sizes > 0)
         for attempt in range(PARTITIONS):
@@ -131,9 +180,8 @@ def segment_keys(sets: Shingles, chosen: np.ndarray, percent: int) -> tuple[np.n
                 break
             mine = live[sets.owner]
             owner, value = sets.owner[mine], sets.value[mine]
-            salt = textscan.mix((band + up).astype(np.uint64) * np.uint64(PARTITIONS) + np.uint64(attempt + 1))
-            scrambled = textscan.mix(value + salt[owner])
-            segment = ((scrambled >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            salt = _salt(band + up, attempt)
+            scrambled, segment = _scattered(value, owner, salt, segments)
             place = np.cumsum(segments) - segments
             slot = place[owner] + segment
             order = np.argsort(slot, kind="stable")
@@ -143,17 +191,14 @@ def segment_keys(sets: Shingles, chosen: np.ndarray, percent: int) -> tuple[np.n
             total = np.add.reduceat(part, begin) if len(begin) else part
             tag = textscan.mix((slot - place[owner]).astype(np.uint64) + salt[owner])
             used = count > loose[owner[begin]]
-            keys.append(textscan.mix(total[used] ^ tag[begin][used]))
-            texts.append(owner[begin][used])
+            add(textscan.mix(total[used] ^ tag[begin][used]), owner[begin][used])
             dropped = (np.repeat(used, count)) & (loose[owner] == 1)
-            keys.append(textscan.mix((np.repeat(total, count) - part)[dropped] ^ tag[dropped]))
-            texts.append(owner[dropped])
+            add(textscan.mix((np.repeat(total, count) - part)[dropped] ^ tag[dropped]), owner[dropped])
             # A segment at its limit may equal another set's smaller subset; it counts as unused.
             live = live & (np.bincount(owner[begin][used], minlength=len(live)) < needed)
         # What is short of segments in every partition meets under one key per band.
         rest = np.flatnonzero(live)
-        keys.append(textscan.mix((band[rest] + up).astype(np.uint64)))
-        texts.append(rest)
+        add(textscan.mix((band[rest] + up).astype(np.uint64)), rest)
     return np.concatenate(keys), np.concatenate(texts)
 
 
@@ -161,8 +206,14 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """Each document's number of shingles, the name of its set, and the set's parities."""
+def _lists(values: np.ndarray) -> pa.Array:
+    """A list per row of a matrix."""
+    rows, width = values.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(values).ravel())
+
+
+def describe_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document's number of shingles, the name of its set, the set's parities and its spare keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +222,9 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
                 parity = sets.parities()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(sets.sizes), _long(sets.names()),
-                     *[pa.array(np.ascontiguousarray(parity[:, k])) for k in range(4)], pa.array(sets.sketches(), pa.binary())],
-                    ["doc_id", "n_shingles", "shingles", *_PARITY, "sketch"],
+                     *[pa.array(np.ascontiguousarray(parity[:, k])) for k in range(4)],
+                     _lists(sets.parities(WIDE_BITS)), _lists(spare_keys(sets, percent)), pa.array(sets.sketches(), pa.binary())],
+                    ["doc_id", "n_shingles", "shingles", *_PARITY, "wide", "spare", "sketch"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _SETS)
@@ -201,6 +253,26 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
 
 
+def _may_be_similar_wide(percent: int) -> Column:
+    """The same by the longer parities, which tell larger sets apart."""
+    apart = sum((F.bit_count(F.get("a.wide", k).bitwiseXOR(F.get("b.wide", k))) for k in range((1 << WIDE_BITS) // 64)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+
+
+def without_spare_keys(keyed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key`` and ``shingles`` without each set's spare keys, the most frequent (``n``) first.
+
+    Of keys that then hold the same sets, one stays.
+    """
+    odd = F.col("key").bitwiseAND(1)
+    order = Window.partitionBy("shingles", odd).orderBy(F.desc("n"), "key")
+    ranked = keyed.join(sets.select("shingles", "spare"), "shingles").withColumn("_rank", F.row_number().over(order))
+    left = checkpoint(ranked.where(F.col("_rank") > F.get("spare", odd.cast("int"))).select("key", "shingles"))
+    members = [F.sum(F.xxhash64("shingles", F.lit(k)).cast("decimal(20,0)")).alias(f"members{k}") for k in (0, 1)]
+    held = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *members).where("n > 1")
+    return left.join(held.groupBy("n", "members0", "members1").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """The pairs ``a``, ``b`` of set names with each side's ``columns`` from ``table``."""
     for side in ("a", "b"):
@@ -269,20 +341,24 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
     without words links with nothing; rows that repeat a ``doc_id`` are
     separate documents of that id.
     """
-    described = checkpoint(describe_sets(documents, width))
+    described = checkpoint(describe_sets(documents, width, percent))
     sets = checkpoint(
         described.where("n_shingles > 0").groupBy("shingles").agg(
-            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_PARITY, "sketch")]
+            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_PARITY, "wide", "spare", "sketch")]
         )
     )
     keys = index_sets(documents, width, percent).repartition("key")
-    shared = keys.groupBy("key").agg(F.min("shingles").alias("lo"), F.max("shingles").alias("hi")).where("lo < hi").select("key")
-    buckets = checkpoint(keys.join(shared.hint("shuffle_hash"), "key").distinct())
+    shared = keys.groupBy("key").agg(
+        F.min("shingles").alias("lo"), F.max("shingles").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).where("lo < hi").select("key", "n")
+    # Stored here, so that both sides read the same shuffle of all keys.
+    keyed = checkpoint(keys.join(shared.hint("shuffle_hash"), "key").distinct())
+    buckets = checkpoint(without_spare_keys(keyed, sets))
 
     maybe = _may_be_similar(percent)
     # Neighbours in a random order of each bucket: as many pairs as rows, yet they join most groups of copies.
     order = Window.partitionBy("key").orderBy(F.xxhash64("key", "shingles"))
-    met = buckets.join(sets.drop("sketch"), "shingles").withColumn("b", F.struct("shingles", "n_shingles", *_PARITY))
+    met = buckets.join(sets.select("shingles", "n_shingles", *_PARITY), "shingles").withColumn("b", F.struct("shingles", "n_shingles", *_PARITY))
     neighbours = met.withColumn("a", F.lag("b").over(order)).where(F.col("a").isNotNull() & maybe)
     likely = checkpoint(
         neighbours.select(F.least("a.shingles", "b.shingles").alias("a"), F.greatest("a.shingles", "b.shingles").alias("b")).distinct()
@@ -292,7 +368,7 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
 
     joined = connected_components(links).withColumnRenamed("node", "shingles")
     named = checkpoint(
-        sets.drop("sketch").join(in_buckets, "shingles").join(joined, "shingles", "left")
+        sets.drop("sketch", "spare").join(in_buckets, "shingles").join(joined, "shingles", "left")
         .withColumn("component", F.coalesce("component", "shingles"))
     )
     # Only buckets that still hold several components matter.
@@ -302,7 +378,7 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
     x, y = open_rows.alias("a"), open_rows.alias("b")
     apart = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.shingles") < F.col("b.shingles"))
-        & (F.col("a.component") != F.col("b.component")) & maybe
+        & (F.col("a.component") != F.col("b.component")) & maybe & _may_be_similar_wide(percent)
     )
     further = x.join(y, apart).select(F.col("a.shingles").alias("a"), F.col("b.shingles").alias("b")).distinct()
     links = links.unionByName(verified(further, sets, documents, width, percent))
