@@ -226,4 +226,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     found = contamination(documents.select(row.alias("_row"), "text"), benchmark)
     hit = found.where("n_hit > 0").select("_row").distinct()
-    return documents.withColumn("_row", row).join(hit, "_row", "left_anti").select(*documents.columns)
+    # The key is part of the condition, so that no column of the documents is touched.
+    return documents.join(hit, F.xxhash64(documents["doc_id"], documents["text"]) == hit["_row"], "left_anti")
