@@ -1,11 +1,14 @@
 """Incremental merges and streams equal the one-shot batch results."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import invoice_frame
 from tillroll.operators import rfm
 from tillroll.plans import batch, incremental
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.streaming import jobs
 
 
@@ -106,3 +109,29 @@ def test_month_end_snapshot_last_equals_scores(spark):
     last = snaps.where(F.col("Year_Month") == snaps.agg(F.max("Year_Month")).first()[0]).drop("Year_Month")
     ref = batch.score_customers(clean).select("CustomerID", "Recency", "Frequency", "Monetary")
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, ref.collect()))
+
+
+def files_below(folder):
+    return {str(p) for p in Path(folder.removeprefix("file:")).rglob("*.parquet")} | {
+        str(p) for p in Path(folder.removeprefix("file:")).rglob("part-*")
+    }
+
+
+def test_arrival_batches_follow_the_stored_order_without_a_copy(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(90).select(F.col("id").cast("string").alias("InvoiceNo")).repartitionByRange(3, F.col("InvoiceNo").cast("int")).write.parquet(path)
+    before = files_below(ensure_checkpoint_dir(spark))
+    arrivals = incremental.arrival_batches(spark.read.parquet(path), 4)
+    batches = {}
+    for r in arrivals.table.collect():
+        batches.setdefault(r["_batch"], []).append(int(r["InvoiceNo"]))
+    assert files_below(ensure_checkpoint_dir(spark)) == before
+    assert {b: sorted(ids) for b, ids in batches.items()} == {
+        b: list(range(23 * b, min(23 * (b + 1), 90))) for b in range(4)
+    }
+
+
+def test_row_keys_tell_nulls_apart(spark):
+    rows = [("1", None, "A"), ("1", "A", None), ("1", None, "A"), (None, "1", "A")]
+    keyed = spark.createDataFrame(rows, "a string, b string, c string").select(incremental.row_key(["a", "b", "c"]).alias("k"))
+    assert keyed.distinct().count() == 3

@@ -12,10 +12,10 @@ Exactly-once:
 every stream applies each micro-batch with ``foreachBatch`` to versioned
 tables whose commit record names the epoch, so an epoch replayed after a
 restart is skipped and a half-written one is ignored.  Repeats are removed
-across the whole stream by a map-side-combined ``distinct`` per batch and an
-anti-join against the stored keys of the rows already applied (probed with
-the broadcast batch keys when the batch is small enough), so one row
-repeated across a large share of the stream never loads a single task.
+across the whole stream by a map-side-combined ``distinct`` per batch and a
+comparison of the batch's keys with the stored keys of the rows already
+applied, so one row repeated across a large share of the stream never loads a
+single task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tillroll.functions.calendar import year_month
 from tillroll.operators import segments
 from tillroll.operators.stats import MONEY_TYPE
 from tillroll.plans import incremental
-from tillroll.session import checkpoint, new_table_path
+from tillroll.session import new_table_path
 from tillroll.sources.tables import INVOICE_COLUMNS, invoice_lines, read_table
 
 
@@ -67,20 +67,17 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint_l
     """Emit each distinct row the first time it is seen, once.
 
     Each micro-batch is made distinct with a map-side-combined aggregate (a
-    row repeated a million times in a batch costs one record per task), then
-    anti-joined against the stored keys of every row already emitted; the new
-    rows and their keys are committed together under the epoch id.
+    row repeated a million times in a batch costs one record per task), without
+    the rows whose keys are stored with those already emitted; the new rows
+    and their keys are committed together under the epoch id.
     """
     store = incremental.VersionedTables(spark, root)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if f"epoch-{epoch_id}" in store.applied():
             return
-        fresh = checkpoint(incremental.new_rows(batch, store.read("seen_rows")))
-        store.commit(
-            f"epoch-{epoch_id}",
-            append={"seen_rows": fresh.select("_key"), "rows": fresh.drop("_key")},
-        )
+        fresh = incremental.new_rows(incremental.keyed_rows(batch), store.keys("rows"))
+        store.commit(f"epoch-{epoch_id}", append={"rows": fresh})
 
     run_available(stream.writeStream.foreachBatch(apply), checkpoint_location)
     return store
@@ -119,9 +116,13 @@ def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if f"epoch-{epoch_id}" in store.applied():
             return
-        fresh = checkpoint(incremental.new_rows(batch, store.read("seen_rows")))
-        cleaned = incremental.clean_distinct_rows(fresh.drop("_key"))
-        delta = cleaned.groupBy(year_month(F.col("InvoiceDate")).alias("Year_Month")).agg(
+        sales = incremental.new_sales(
+            batch, store.keys("applied_lines"), ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
+        )
+        applied = store.write(
+            "applied_lines", sales.select("_key", year_month(F.col("InvoiceDate")).alias("Year_Month"), "Total_Price")
+        )
+        delta = spark.read.parquet(applied).groupBy("Year_Month").agg(
             F.sum(F.col("Total_Price").cast(MONEY_TYPE)).alias("Total_Price"),
             F.count(F.lit(1)).cast("bigint").alias("lines"),
         )
@@ -131,7 +132,7 @@ def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint
                 F.sum("Total_Price").cast(incremental.TOTAL_TYPE).alias("Total_Price"),
                 F.sum("lines").cast("bigint").alias("lines"),
             )
-        store.commit(f"epoch-{epoch_id}", replace={"months": delta}, append={"seen_rows": fresh.select("_key")})
+        store.commit(f"epoch-{epoch_id}", replace={"months": delta}, append={"applied_lines": applied})
 
     run_available(stream.writeStream.foreachBatch(apply), checkpoint_location)
     return store
