@@ -135,3 +135,12 @@ def test_row_keys_tell_nulls_apart(spark):
     rows = [("1", None, "A"), ("1", "A", None), ("1", None, "A"), (None, "1", "A")]
     keyed = spark.createDataFrame(rows, "a string, b string, c string").select(incremental.row_key(["a", "b", "c"]).alias("k"))
     assert keyed.distinct().count() == 3
+
+
+def test_a_stream_takes_few_steps_however_many_files_the_table_has(spark, tmp_path):
+    path = str(tmp_path / "in" / "invoice_lines.parquet")
+    lines(spark).repartition(8).write.parquet(path)
+    stream, _ = jobs.staged_stream(spark, str(tmp_path / "in"), batches=2)
+    store = jobs.dedup_stream(spark, stream, str(tmp_path / "rows"), str(tmp_path / "ck"))
+    assert len(store.commits()) <= 2
+    assert store.read("rows").count() == lines(spark).distinct().count()

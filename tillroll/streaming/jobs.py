@@ -2,9 +2,9 @@
 
 Invoice lines are read as a stream of Parquet files in arrival order.  To run
 a stream over a stored table, ``stage_arrivals`` writes the table as a
-sequence of files, one arrival batch after another, and the stream reads one
-file per trigger; late lines (invoiced weeks before they arrive) simply land
-in a later file.  No watermark is used: late lines must count, so state is
+sequence of files, one arrival batch after another, and the stream reads about
+a batch's number of files per trigger, however many files the table takes; late
+lines (invoiced weeks before they arrive) simply land in a later file.  No watermark is used: late lines must count, so state is
 kept for every key.
 
 Exactly-once:
@@ -41,10 +41,10 @@ def stage_arrivals(lines: DataFrame, folder: str, batches: int = 4) -> str:
     return folder
 
 
-def line_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -53,7 +53,8 @@ def line_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
 def staged_stream(spark: SparkSession, source_dir: str, batches: int = 4) -> tuple[DataFrame, str]:
     lines = invoice_lines(spark, source_dir)
     folder = stage_arrivals(lines, new_table_path(spark, "arrivals"), batches)
-    return line_stream(spark, folder, lines.schema), folder
+    files = spark.read.schema(lines.schema).option("recursiveFileLookup", "true").parquet(folder).inputFiles()
+    return line_stream(spark, folder, lines.schema, max(1, -(-len(files) // batches))), folder
 
 
 def run_available(query_builder, checkpoint_location: str) -> None:
