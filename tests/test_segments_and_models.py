@@ -166,3 +166,18 @@ def test_stored_segments_predict_without_a_new_fit(spark, tmp_path):
         own = [r for r in predicted if r["Segment"] == name]
         for metric in segments.METRICS:
             assert own[0][f"centre_{metric}"] == pytest.approx(sum(r[metric] for r in own) / len(own))
+
+
+def test_weighted_points_cluster_like_their_rows(spark):
+    coords = ["x", "y"]
+    # Points made up for the test: four groups of unequal weight.
+    rows = [(float(10 * (k % 4) + k % 3), float(5 * (k % 4))) for k in range(60)] + [(0.0, 0.0)] * 40
+    df = spark.createDataFrame(rows, "x double, y double")
+    points = models.distinct_points(df, coords)
+    assert points.count() == len(set(rows)) < len(rows)
+    tables = [
+        models.cluster_table(models.bisecting_fit(df, coords)[1], coords, "prediction", "lines"),
+        models.cluster_table(models.bisecting_fit(points, coords, weight="weight")[1], coords, "prediction", "lines", weight="weight"),
+    ]
+    a, b = (sorted((r.lines, round(r.x, 9), round(r.y, 9), round(r.cost, 6)) for r in t.collect()) for t in tables)
+    assert a == b and sum(r[0] for r in a) == len(rows)
