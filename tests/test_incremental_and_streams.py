@@ -144,3 +144,19 @@ def test_a_stream_takes_few_steps_however_many_files_the_table_has(spark, tmp_pa
     store = jobs.dedup_stream(spark, stream, str(tmp_path / "rows"), str(tmp_path / "ck"))
     assert len(store.commits()) <= 2
     assert store.read("rows").count() == lines(spark).distinct().count()
+
+
+def test_month_end_snapshots_hold_until_the_next_purchase(spark):
+    # Invoice lines made up for the test: customer 10 pauses for two months.
+    rows = [
+        ("1", "A", "MUG", 2, "2026-01-05 10:00:00", 1.5, 10.0, "UK"),
+        ("2", "A", "MUG", 1, "2026-04-02 10:00:00", 4.0, 10.0, "UK"),
+        ("3", "A", "MUG", 1, "2026-03-31 10:00:00", 9.0, 11.0, "UK"),
+    ]
+    raw = invoice_frame(spark, rows * 2)
+    columns = ["CustomerID", "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice"]
+    got = batch.month_end_snapshots(incremental.new_sales(raw, None, columns))
+    assert sorted(map(tuple, got.collect())) == [
+        ("2026-01", 10, 0, 1, 3.0), ("2026-02", 10, 0, 1, 3.0), ("2026-03", 10, 85, 1, 3.0), ("2026-03", 11, 0, 1, 9.0),
+        ("2026-04", 10, 0, 2, 7.0), ("2026-04", 11, 2, 1, 9.0),
+    ]
