@@ -37,6 +37,8 @@ _SETS = (
 )
 _PARITY = [f"parity{k}" for k in range(4)]
 WIDE_BITS = 10  # log2 of the bits in the longer parities
+# All keys of all sets are shuffled once.  Zeros at their end compress; keys that are equal by chance only add candidates.
+KEY_ZEROS = 16
 
 
 class Shingles:
@@ -163,13 +165,14 @@ def segment_keys(sets: Shingles, chosen: np.ndarray, percent: int) -> tuple[np.n
     similar set may lie.  Empty segments give no key.  Should a set use fewer
     segments than needed, a further partition is added: of two similar sets,
     at least one has enough in the last partition that both are indexed in.
-    The last bit of a key is that of its band's number.
+    The last bit before a key's ``KEY_ZEROS`` is that of its band's number.
     """
     band, plans = _bands(sets, percent)
     keys, texts = [], []
 
     def add(key: np.ndarray, text: np.ndarray) -> None:
-        keys.append(key & ~np.uint64(1) | ((band[text] + up) & 1).astype(np.uint64))
+        odd = ((band[text] + up) & 1).astype(np.uint64)
+        keys.append((key >> np.uint64(KEY_ZEROS + 1) << np.uint64(1) | odd) << np.uint64(KEY_ZEROS))
         texts.append(text)
 
     for up in (0, 1):
@@ -264,7 +267,7 @@ def without_spare_keys(keyed: DataFrame, sets: DataFrame) -> DataFrame:
 
     Of keys that then hold the same sets, one stays.
     """
-    odd = F.col("key").bitwiseAND(1)
+    odd = F.shiftright("key", KEY_ZEROS).bitwiseAND(1)
     order = Window.partitionBy("shingles", odd).orderBy(F.desc("n"), "key")
     ranked = keyed.join(sets.select("shingles", "spare"), "shingles").withColumn("_rank", F.row_number().over(order))
     left = checkpoint(ranked.where(F.col("_rank") > F.get("spare", odd.cast("int"))).select("key", "shingles"))
@@ -381,7 +384,10 @@ def link_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: in
         & (F.col("a.component") != F.col("b.component")) & maybe & _may_be_similar_wide(percent)
     )
     further = x.join(y, apart).select(F.col("a.shingles").alias("a"), F.col("b.shingles").alias("b")).distinct()
-    links = links.unionByName(verified(further, sets, documents, width, percent))
+    # The components so far stand for all links found before.
+    links = joined.select(F.col("shingles").alias("a"), F.col("component").alias("b")).unionByName(
+        verified(further, sets, documents, width, percent)
+    )
 
     found = connected_components(links).withColumnRenamed("node", "shingles")
     least = found.join(sets.select("shingles", "doc_id"), "shingles").groupBy("component").agg(F.min("doc_id").alias("_least"))
