@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tillroll.llm import similar_sets
+from tillroll.llm import line_dedup, similar_sets
 from tillroll.llm.components import connected_components
 
 
@@ -34,3 +35,9 @@ def test_shuffled_set_keys_end_in_zeros():
     sets = similar_sets.Shingles(pa.array([" ".join(f"w{n}" for n in range(200))]), 4)
     keys, _ = similar_sets.segment_keys(sets, np.ones(1, bool), 85)
     assert len(set(keys.tolist())) > 10 and not (keys % np.uint64(1 << 16)).any()
+
+
+def test_shuffled_line_keys_end_in_zeros(spark):
+    lines = spark.range(3).select(F.col("id").alias("name"), F.format_string("a line with the number %d", "id").alias("line"))
+    rests = [r["rest"] for r in line_dedup._rests(lines).collect()]
+    assert len(rests) == 24 and len(set(rests)) > 6 and not any(r % (1 << 24) for r in rests)

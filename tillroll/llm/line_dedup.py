@@ -20,6 +20,8 @@ from tillroll.sources.tables import read_table
 # In shorter lines one edit can change the meaning, so only equal ones repeat each other.
 MIN_NEAR_CHARS = 30
 BLOCKS = 4
+# Every block of every line is shuffled.  Zeros at the end of its key compress; equal keys by chance only add suspects.
+REST_ZEROS = 24
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -57,16 +59,17 @@ def _blocks(line: Column) -> list[tuple[Column, Column, int]]:
         rest = F.xxhash64(
             F.substring(line, F.lit(1), start), F.substring(line, end + longer + 1, length), short, F.lit(k)
         )
+        rest = F.shiftleft(F.shiftright(rest, REST_ZEROS), REST_ZEROS)
         return rest, F.substring(line, start + 1, end - start + longer), longer
 
     return [block(longer, k) for longer in (0, 1) for k in range(BLOCKS)]
 
 
 def _rests(lines: DataFrame) -> DataFrame:
-    """``name`` and ``rest``, one row for each block of each line."""
+    """``rest`` and ``name``, one row for each block of each line; the zeros of ``rest`` compress best in front."""
     # The plain explode would add a filter that trims and cuts every line again.
     return lines.select("name", F.array(*[rest for rest, _, _ in _blocks(F.col("line"))]).alias("rests")).select(
-        "name", F.explode_outer("rests").alias("rest")
+        F.explode_outer("rests").alias("rest"), "name"
     )
 
 
