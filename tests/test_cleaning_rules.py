@@ -107,6 +107,15 @@ def test_text_cleaning_matches_python_rules(spark):
     assert got == [re.sub(r"[^\w\s]", "", s).strip() for s in samples]
 
 
+def test_padding_is_all_white_space_of_python_at_both_ends(spark):
+    space = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = ["".join(space) + "a\u00a0b" + "".join(reversed(space)), "".join(space), "", "é\n", *[f"{c}x{c}" for c in space]]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(text.strip_padding(F.col("s"))).collect()] == [t.strip() for t in texts]
+    plan = df.select(text.strip_padding(F.col("s")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan.lower()
+
+
 def test_product_category(spark):
     df = spark.createDataFrame([("gift set",), ("ROSETTE",), ("MUG",), (None,)], "d string")
     got = [r.c for r in df.select(products.product_category(F.col("d")).alias("c")).collect()]
