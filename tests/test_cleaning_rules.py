@@ -20,6 +20,18 @@ def test_dedup_keeps_rows_differing_in_punctuation(spark):
     assert cleaning.dedup_rows(df).count() == 3
 
 
+def test_dedup_of_few_columns_tells_whole_rows_apart(spark):
+    rows = [line(country="UK"), line(country="FR"), line(country="FR"), line(country=None), line(cust=0.0), line(cust=-0.0)]
+    df = cleaning.dedup_rows(invoice_frame(spark, rows), ["InvoiceNo", "Quantity"])
+    assert df.columns == ["InvoiceNo", "Quantity"]
+    assert df.count() == 4
+
+
+def test_dedup_shuffles_lines_before_it_combines_them(spark):
+    plan = cleaning.dedup_rows(invoice_frame(spark, [line()]))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_drop_incomplete_counts_nan_and_null_anywhere(spark):
     df = invoice_frame(spark, [line(), line(country=None), line(price=float("nan")), line(cust=None), line(desc="")])
     assert cleaning.drop_incomplete(df).count() == 2

@@ -132,7 +132,7 @@ def approx_total_price_quartiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = batch.batch_lines(invoice_lines(spark, source_dir))
+    lines = batch.batch_lines(invoice_lines(spark, source_dir), [])
     return lines.groupBy(year_month(F.col("InvoiceDate")).alias("Year_Month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.approx_count_distinct("CustomerID", 0.01).cast("bigint").alias("customers"),
@@ -148,7 +148,7 @@ def approx_product_medians(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_rfm_score_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers = rfm.rfm_batch(batch.batch_lines(invoice_lines(spark, source_dir))).persist()
+    customers = rfm.rfm_batch(batch.batch_lines(invoice_lines(spark, source_dir), [])).persist()
     n = customers.count()
     cols = {}
     for metric, tile in (("Recency", "R"), ("Frequency", "F"), ("Monetary", "M")):

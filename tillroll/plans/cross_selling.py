@@ -39,7 +39,7 @@ def companions_of(lines: DataFrame, k: int = 5) -> DataFrame:
 
 
 def cross_sell_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return companions_of(batch.batch_lines(invoice_lines(spark, source_dir)))
+    return companions_of(batch.batch_lines(invoice_lines(spark, source_dir), ["StockCode"]))
 
 
 # ---------------------------------------------------------------------------

@@ -69,8 +69,8 @@ def catalogue_of(lines: DataFrame) -> DataFrame:
 
 
 def overdue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return overdue_of(batch.batch_lines(invoice_lines(spark, source_dir)))
+    return overdue_of(batch.batch_lines(invoice_lines(spark, source_dir), []))
 
 
 def product_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalogue_of(batch.batch_lines(invoice_lines(spark, source_dir)))
+    return catalogue_of(batch.batch_lines(invoice_lines(spark, source_dir), ["StockCode", "Description"]))

@@ -60,5 +60,5 @@ def backtest(lines: DataFrame, fit_at: datetime, forecast_at: datetime, months:
 
 
 def spend_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = batch.batch_lines(invoice_lines(spark, source_dir))
+    lines = batch.batch_lines(invoice_lines(spark, source_dir), [])
     return backtest(lines, datetime(2026, 1, 1), datetime(2026, 7, 1))

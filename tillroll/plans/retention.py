@@ -86,15 +86,19 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention_of(batch.batch_lines(invoice_lines(spark, source_dir)))
+    return retention_of(batch.batch_lines(invoice_lines(spark, source_dir), []))
 
 
 def product_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return return_rates_of(batch.clean_batch(invoice_lines(spark, source_dir), sales_only=False).lines)
+    return return_rates_of(
+        batch.clean_batch(invoice_lines(spark, source_dir), sales_only=False, columns=["StockCode"]).lines
+    )
 
 
 def matched_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return match_cancellations(batch.clean_batch(invoice_lines(spark, source_dir), sales_only=False).lines)
+    return match_cancellations(
+        batch.clean_batch(invoice_lines(spark, source_dir), sales_only=False, columns=["StockCode"]).lines
+    )
 
 
 # ---------------------------------------------------------------------------
