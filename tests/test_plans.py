@@ -2,7 +2,7 @@
 over customers, filters and columns pushed to the scan."""
 
 from tillroll.operators import rfm
-from tillroll.plans import batch, dashboard
+from tillroll.plans import batch, dashboard, segments
 
 
 def plan_text(df):
@@ -37,3 +37,11 @@ def test_dashboard_keeps_lineage_free_of_python(spark, small_dir):
     cleaned = dashboard.clean_dashboard(spark.read.parquet(f"{small_dir}/invoice_lines.parquet"))
     text = plan_text(cleaned.lines)
     assert "EvalPython" not in text
+
+
+def test_customer_360_aggregates_the_batch_lines_once(spark, small_dir, monkeypatch):
+    calls, aggregate = [], rfm.customer_aggregate
+    monkeypatch.setattr(rfm, "customer_aggregate", lambda *args: calls.append(args) or aggregate(*args))
+    customers = segments.customer_360(spark, small_dir)
+    assert len(calls) == 1
+    assert customers.count() == customers.select("CustomerID").distinct().count() > 0
