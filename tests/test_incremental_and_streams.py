@@ -137,6 +137,12 @@ def test_row_keys_tell_nulls_apart(spark):
     assert keyed.distinct().count() == 3
 
 
+def test_a_row_key_holds_one_hash_beside_the_customer(spark):
+    keys = lines(spark).select(incremental.row_key().alias("k")).select("k.*")
+    assert keys.dtypes == [("hash", "bigint"), ("customer", "bigint")]
+    assert keys.distinct().count() == lines(spark).distinct().count()
+
+
 def test_a_stream_takes_few_steps_however_many_files_the_table_has(spark, tmp_path):
     path = str(tmp_path / "in" / "invoice_lines.parquet")
     lines(spark).repartition(8).write.parquet(path)

@@ -12,10 +12,8 @@ Exactly-once:
 every stream applies each micro-batch with ``foreachBatch`` to versioned
 tables whose commit record names the epoch, so an epoch replayed after a
 restart is skipped and a half-written one is ignored.  Repeats are removed
-across the whole stream by a map-side-combined ``distinct`` per batch and a
-comparison of the batch's keys with the stored keys of the rows already
-applied, so one row repeated across a large share of the stream never loads a
-single task.
+across the whole stream by a ``distinct`` per batch and a comparison of the
+batch's keys with the stored keys of the rows already applied.
 """
 
 from __future__ import annotations
@@ -35,9 +33,9 @@ def stage_arrivals(lines: DataFrame, folder: str, batches: int = 4) -> str:
     """Write ``lines`` as ``batches`` successive file sets in stored row order."""
     arrivals = incremental.arrival_batches(lines, batches)
     for b in range(batches):
-        arrivals.table.where(F.col("_batch") == b).drop("_batch").write.mode("errorifexists").parquet(
-            f"{folder}/arrival-{b:05d}"
-        )
+        arrivals.table.where(F.col("_batch") == b).drop("_batch").write.mode("errorifexists").option(
+            "compression", "zstd"
+        ).parquet(f"{folder}/arrival-{b:05d}")
     return folder
 
 
@@ -67,10 +65,9 @@ def run_available(query_builder, checkpoint_location: str) -> None:
 def dedup_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint_location: str):
     """Emit each distinct row the first time it is seen, once.
 
-    Each micro-batch is made distinct with a map-side-combined aggregate (a
-    row repeated a million times in a batch costs one record per task), without
-    the rows whose keys are stored with those already emitted; the new rows
-    and their keys are committed together under the epoch id.
+    Each micro-batch is made distinct without the rows whose keys are stored with
+    those already emitted; the new rows and their keys are committed together
+    under the epoch id.
     """
     store = incremental.VersionedTables(spark, root)
 
@@ -118,7 +115,7 @@ def monthly_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint
         if f"epoch-{epoch_id}" in store.applied():
             return
         sales = incremental.new_sales(
-            batch, store.keys("applied_lines"), ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
+            batch, store.keys("applied_lines"), ["CustomerID", "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice"]
         )
         applied = store.write(
             "applied_lines", sales.select("_key", year_month(F.col("InvoiceDate")).alias("Year_Month"), "Total_Price")
